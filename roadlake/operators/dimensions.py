@@ -1,0 +1,20 @@
+"""Joins against small reference tables (road classes, sensor registry)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A reference table is broadcast only when it is at most this many rows;
+# beyond that the join falls back to a shuffle join.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``table`` for broadcast after checking that its size is bounded.
+
+    The check counts the rows (a cheap job over a reference table). Tables
+    over the bound are returned unchanged and joined by shuffle instead.
+    """
+    n = table.limit(max_rows + 1).count()
+    return F.broadcast(table) if n <= max_rows else table
