@@ -4,7 +4,9 @@ Each ``sql/<query>.sql`` file states what one report returns, in plain SQL
 over the source tables registered as views under their own names. The
 files may use the shared fragments ``{{decoded_messages}}`` (decoded topic
 messages as ``decoded`` and ``accepted``) and ``{{lake_readings}}`` (typed
-raw lake readings as ``lake``) inside a WITH clause. Tests run them on
+raw lake readings as ``lake``), ``{{latest_run}}`` (distinct rows of the
+newest complete run as ``tr``, ``cr``, ``sr``) and ``{{summary_of}}`` (the
+labelled join of ``tr`` and ``cr`` as ``summary``) inside a WITH clause. Tests run them on
 DuckDB and compare the Spark results with theirs.
 """
 
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
-_FRAGMENTS = ("decoded_messages", "lake_readings")
+_FRAGMENTS = ("decoded_messages", "lake_readings", "latest_run", "summary_of")
 
 
 def available() -> list[str]:
