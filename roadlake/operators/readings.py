@@ -81,11 +81,12 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 def raw_lake_line(decoded: DataFrame) -> DataFrame:
     """Raw-lake form of accepted messages: (date, zone, line).
 
-    date is the calendar date of the event's wall clock, zone the payload
-    zone in directory form, line the payload text on one line.
+    date is the calendar date of the event's wall clock as yyyy-MM-dd text
+    (the directory value; readers declare it DATE), zone the payload zone in
+    directory form, line the payload text on one line.
     """
     return accepted_readings(decoded).select(
-        F.to_date("event_ts").alias("date"),
+        F.date_format("event_ts", "yyyy-MM-dd").alias("date"),
         decode.zone_directory(F.col("zone")).alias("zone"),
         F.regexp_replace("text", "[\\r\\n]", " ").alias("line"),
     )
