@@ -6,7 +6,9 @@ files may use the shared fragments ``{{decoded_messages}}`` (decoded topic
 messages as ``decoded`` and ``accepted``) and ``{{lake_readings}}`` (typed
 raw lake readings as ``lake``), ``{{latest_run}}`` (distinct rows of the
 newest complete run as ``tr``, ``cr``, ``sr``) and ``{{summary_of}}`` (the
-labelled join of ``tr`` and ``cr`` as ``summary``) inside a WITH clause. Tests run them on
+labelled join of ``tr`` and ``cr`` as ``summary``) and ``{{dedup_readings}}``
+(first-arriving reading per sensor and event time as ``dedup``, after
+``{{decoded_messages}}``) inside a WITH clause. Tests run them on
 DuckDB and compare the Spark results with theirs.
 """
 
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
-_FRAGMENTS = ("decoded_messages", "lake_readings", "latest_run", "summary_of")
+_FRAGMENTS = ("decoded_messages", "lake_readings", "latest_run", "summary_of", "dedup_readings")
 
 
 def available() -> list[str]:
