@@ -27,7 +27,11 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Reference SQL of report ``name`` with its shared fragments filled in."""
-    text = (_SQL_DIR / f"{name}.sql").read_text()
+    return expand((_SQL_DIR / f"{name}.sql").read_text())
+
+
+def expand(text: str) -> str:
+    """Fill the shared fragments into a SQL text."""
     for fragment in _FRAGMENTS:
         token = "{{" + fragment + "}}"
         if token in text:
