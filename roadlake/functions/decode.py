@@ -63,6 +63,21 @@ def _typed(obj: Column, name: str) -> Column:
     return F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(raw, "$", "double"))
 
 
+def is_object(parsed: Column) -> Column:
+    """True when a parsed Variant is a JSON object."""
+    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+
+
+def evaluate_once(df, value: Column, name: str):
+    """Add ``value`` as column ``name``, computed once per row.
+
+    The value is produced by a one-element ``explode``: later filters on
+    columns derived from it stay above that step instead of being pushed
+    below with the (expensive) expression copied into the predicate.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def reading_fields(obj: Column) -> list[Column]:
     """The eight reading fields of a parsed object, each aliased by name."""
     return [_typed(obj, name).alias(name) for name in READING_FIELDS]

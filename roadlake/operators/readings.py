@@ -28,30 +28,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     accepted) and ``accepted``.
     """
     text = decode.utf8_text(F.col("value"))
-    parsed = (
-        messages.select("*", text.alias("text"))
-        .select("*", F.try_parse_json("text").alias("_parsed"))
-        .select("*", decode.object_only(F.col("_parsed")).alias("_obj"))
-        .drop("_parsed")
+    with_text = messages.select("*", text.alias("text"))
+    parsed = decode.evaluate_once(with_text, F.try_parse_json("text"), "_parsed")
+    fields = F.struct(*decode.reading_fields(F.col("_parsed")), decode.is_object(F.col("_parsed")).alias("_is_object"))
+    typed = decode.evaluate_once(parsed, fields, "_f").select(
+        "kafka_partition", "kafka_offset", "broker_ts", "value", "text", "_f.*"
     )
-    typed = parsed.select(
-        "kafka_partition",
-        "kafka_offset",
-        "broker_ts",
-        "value",
-        "text",
-        *decode.reading_fields(F.col("_obj")),
-        F.col("_obj").isNotNull().alias("_is_object"),
-    )
-    event_ts = decode.parse_event_time(F.col("event_time"))
+    timed = decode.evaluate_once(typed, decode.parse_event_time(F.col("event_time")), "event_ts")
     reason = (
         F.when(~F.col("_is_object"), F.lit(NOT_JSON))
         .when(F.col("zone").isNull() | decode.is_blank(F.col("zone")), F.lit(MISSING_ZONE))
         .when(F.col("event_ts").isNull(), F.lit(BAD_EVENT_TIME))
     )
     return (
-        typed.withColumn("event_ts", event_ts)
-        .withColumn("reason", reason)
+        timed.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
         .drop("_is_object")
     )
@@ -100,33 +90,28 @@ def raw_zone_readings(lines: DataFrame) -> DataFrame:
     object, so it still counts in its directory's zone. zone and date come
     from the directory, never from the payload.
     """
-    fields = decode.reading_fields(F.col("_obj"))
-    return (
-        lines.filter(~decode.is_blank(F.col("line")))
-        .select("*", F.try_parse_json("line").alias("_parsed"))
-        .select("*", decode.object_only(F.col("_parsed")).alias("_obj"))
-        .select(
-            "date",
-            F.col("zone").alias("_dir_zone"),
-            "file_name",
-            *fields,
-        )
-        .drop("zone")
-        .withColumnRenamed("_dir_zone", "zone")
-        .withColumn("event_ts", decode.parse_event_time(F.col("event_time")))
-        .select(
-            "date",
-            "zone",
-            "file_name",
-            "sensor_id",
-            "road_id",
-            "road_type",
-            "vehicle_count",
-            "average_speed",
-            "occupancy_rate",
-            "event_time",
-            "event_ts",
-        )
+    lines = lines.filter(~decode.is_blank(F.col("line")))
+    parsed = decode.evaluate_once(lines, F.try_parse_json("line"), "_parsed")
+    fields = F.struct(*decode.reading_fields(F.col("_parsed")))
+    typed = decode.evaluate_once(parsed, fields, "_f").select(
+        "date",
+        "zone",
+        "file_name",
+        *[F.col(f"_f.{c}").alias(c) for c in READING_FIELDS if c != "zone"],
+    )
+    timed = decode.evaluate_once(typed, decode.parse_event_time(F.col("event_time")), "event_ts")
+    return timed.select(
+        "date",
+        "zone",
+        "file_name",
+        "sensor_id",
+        "road_id",
+        "road_type",
+        "vehicle_count",
+        "average_speed",
+        "occupancy_rate",
+        "event_time",
+        "event_ts",
     )
 
 
