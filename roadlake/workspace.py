@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Scratch folders chosen for local-mode sessions that name none, per context.
+_LOCAL_ROOTS: dict[int, str] = {}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -21,13 +24,14 @@ def scratch_root(spark: SparkSession) -> str:
     temporary folder is created and registered as the checkpoint folder;
     on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(spark.sparkContext))
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="roadlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[id(spark.sparkContext)] = root
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
         return root
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
 
