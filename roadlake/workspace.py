@@ -39,3 +39,9 @@ def scratch_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the scratch root for one run."""
     return f"{scratch_root(spark)}/roadlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the context a reliable checkpoint folder under the scratch root if it has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{scratch_root(spark)}/roadlake/checkpoints")
