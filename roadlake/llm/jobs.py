@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import pieces, token_counts, token_files, topk
+from roadlake.llm import language_id, mixing, near_duplicates, pieces, token_counts, token_files, topk
 from roadlake.sources.tables import load
 from roadlake.workspace import new_folder
 
@@ -40,6 +40,25 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.encode_pieces(documents, tokenizer_file("piece_bpe_32k.model")).drop("text")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that copy each other, exactly or nearly."""
+    return near_duplicates.near_duplicates(spark, load(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a weighted mixture of all sources takes."""
+    return mixing.taken_words(*mixing.mix_sources(spark, load(spark, folder, "documents")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = load(spark, folder, "documents")
+    model = language_id.train(documents.where(~held_out))
+    texts = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return language_id.identify(texts, model).drop("text", "spans")
+
+
 def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and piece tokens of every document, and whether it exceeds a 4,096-token context."""
     return token_counts.count_tokens(load(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
