@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import language_id, mixing, near_duplicates, pieces, token_counts, token_files, topk
+from roadlake.llm import (
+    language_id,
+    mixing,
+    near_duplicates,
+    neighbours,
+    pieces,
+    token_counts,
+    token_files,
+    topk,
+    warc,
+)
 from roadlake.sources.tables import load
 from roadlake.workspace import new_folder
 
@@ -40,6 +50,19 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.encode_pieces(documents, tokenizer_file("piece_bpe_32k.model")).drop("text")
 
 
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages as WARC archives and describe each page as read back."""
+    target = new_folder(spark, "archives")
+    manifest = warc.write_archives(spark, load(spark, folder, "pages"), target)
+    return warc.read_archives(manifest, target, payload=False).drop("url", "payload")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours found for every hundredth embedding."""
+    vectors = load(spark, folder, "embeddings")
+    return neighbours.nearest(spark, vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that copy each other, exactly or nearly."""
     return near_duplicates.near_duplicates(spark, load(spark, folder, "documents"))

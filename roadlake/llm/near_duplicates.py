@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.components import connected_components
+from roadlake.llm.grouped import whole_groups
 from roadlake.llm.shingles import U, mix, shingle_sets
 from roadlake.llm.signature_tree import bitmap, similar_candidates
 from roadlake.workspace import new_folder
@@ -28,7 +29,6 @@ from roadlake.workspace import new_folder
 SLOTS = 1 << 17  # counters of shingle frequency, whatever the number of shingles
 SLICE_POSTINGS = 2_000_000
 BLOCK_SETS = 50_000
-SEARCH_ROWS = 200_000
 POSTING = np.dtype([("shingle", "<u4"), ("set", "<i8"), ("size", "<u4")])
 SUMMARY = "doc_id long, n_shingles long, set_id long, signature binary, counts binary"
 
@@ -146,30 +146,13 @@ def search_blocks(members: DataFrame, settle: bool) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def pairs(table: pa.Table) -> pa.RecordBatch:
-            column = lambda name: table[name].to_numpy()
-            ids = column("set_id")
-            found = ids[
-                similar_candidates(
-                    column("block"), column("size"), column("component"), table["signature"].to_pylist(), settle
-                )
-            ]
-            found = np.unique(np.sort(found, axis=1), axis=0)
-            return pa.record_batch([found[:, 0].copy(), found[:, 1].copy()], names=["a", "b"])
-
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= SEARCH_ROWS:
-                table = pa.Table.from_batches(held)
-                blocks = table["block"].to_numpy()
-                whole = int(np.searchsorted(blocks, blocks[-1]))  # the last block may go on
-                if whole:
-                    yield pairs(table.slice(0, whole))
-                    held = table.slice(whole).combine_chunks().to_batches()
-        if held and sum(map(len, held)):
-            yield pairs(pa.Table.from_batches(held))
+        for table in whole_groups(batches, "block"):
+            column = lambda name, table=table: table[name].to_numpy()
+            rows = similar_candidates(
+                column("block"), column("size"), column("component"), table["signature"].to_pylist(), settle
+            )
+            found = np.unique(np.sort(column("set_id")[rows], axis=1), axis=0)
+            yield pa.record_batch([found[:, 0].copy(), found[:, 1].copy()], names=["a", "b"])
 
     ordered = members.repartition("block").sortWithinPartitions("block", "size", "set_id")
     return ordered.mapInArrow(search, "a long, b long").distinct()

@@ -23,15 +23,25 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has fewer: those whose ``key`` has a low hash.
+
+    The same rows always give the same sample, and each task picks its own.
+    """
+    steps = 1 << 40
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(steps)) < int(share * steps)) if share < 1 else df
+
+
 def key_bounds(df: DataFrame, key: str, shards: int) -> np.ndarray:
     """``shards - 1`` ascending keys that cut ``df`` into ranges of nearly equal row counts.
 
-    The cuts come from the keys with the smallest hashes, at most ``SAMPLE``
-    of them, so the same rows always give the same ranges.
+    The cuts come from a hashed sample of at most about ``SAMPLE`` keys, so the
+    same rows always give the same ranges.
     """
     if shards < 2:
         return np.empty(0, np.int64)
-    hashed = df.select(key).where(F.col(key).isNotNull()).orderBy(F.xxhash64(key), key).limit(min(SAMPLE, 200 * shards))
+    hashed = hashed_sample(df.select(key).where(F.col(key).isNotNull()), key, min(SAMPLE, 200 * shards))
     keys = np.sort(hashed.toArrow()[key].to_numpy())
     return keys[np.linspace(0, len(keys), shards + 1)[1:-1].astype(int)] if len(keys) else np.empty(0, np.int64)
 

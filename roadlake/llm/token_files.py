@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlake.llm.shards import commit, key_bounds, open_folder, shard_column
+from roadlake.llm.shards import commit, hashed_sample, key_bounds, open_folder, shard_column
 from roadlake.llm.words import Memo, single_spaced
 
 MAGIC = b"TOKENIDS"
@@ -64,12 +64,12 @@ def encode(text: str | None, tokenizer_file: str) -> bytes:
 
 
 def train_dictionary(documents: DataFrame, tokenizer_file: str) -> bytes:
-    """A zstandard dictionary of serialized id arrays, trained on ``TRAINING_DOCUMENTS`` documents.
+    """A zstandard dictionary of serialized id arrays, trained on about ``TRAINING_DOCUMENTS`` documents.
 
-    The documents are those with the smallest hashed ids. The choice affects
-    only how small the frames get. Too few documents give an empty dictionary.
+    A hash of their ids picks the documents. The choice affects only how small
+    the frames get. Too few documents give an empty dictionary.
     """
-    chosen = documents.orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCUMENTS)
+    chosen = hashed_sample(documents, "doc_id", TRAINING_DOCUMENTS)
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
