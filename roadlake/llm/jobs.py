@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlake.llm import (
     language_id,
+    licences,
     mixing,
     near_duplicates,
     neighbours,
@@ -44,6 +45,12 @@ def nearest_by_inner_product(spark: SparkSession, folder: str) -> DataFrame:
     return topk.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices of every document."""
+    documents = load(spark, folder, "documents").select("doc_id", "text")
+    return licences.find_licences(documents, licences.train(documents)).drop("text")
+
+
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text they decode to."""
     documents = load(spark, folder, "documents").select("doc_id", "text")

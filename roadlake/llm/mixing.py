@@ -10,6 +10,7 @@ and texts on the block number gives the mixture.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from roadlake.workspace import new_folder
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 16
 WORD = r"[^\x20\x09-\x0D]+"
+_WORDS = re.compile(WORD)
 WEIGHTS = (5.0, 2.0, 1.0)
 GROWTH = 1.5
 MOST_PASSES = 2
@@ -168,3 +170,38 @@ def taken_words(rows: DataFrame, fragments: DataFrame) -> DataFrame:
         "doc_id", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"), "source",
     )
+
+
+def _cut(text: str, parts: list[dict]) -> str:
+    """The words of ``parts`` (first, words; ascending) with the white space between them; a newline joins gaps."""
+    spans = [m.span() for m in _WORDS.finditer(text)]
+    kept: list[list[int]] = []
+    for part in parts:
+        last = part["first"] + part["words"]
+        if kept and kept[-1][1] == part["first"]:
+            kept[-1][1] = last
+        else:
+            kept.append([part["first"], last])
+    if kept == [[0, len(spans)]]:
+        return text
+    return "\n".join(text[spans[a][0] : spans[b - 1][1]] for a, b in kept)
+
+
+def mixed_documents(documents: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The mixture as rows like those of ``documents``, each with the part of its text that was taken.
+
+    A document of which words repeat gives a second row with those words. Rows
+    that repeat a doc_id each get what was taken from any of them. Nothing
+    taken, nothing returned.
+    """
+    part = F.struct("first", "words")
+    taken = fragments.groupBy("row", "pass").agg(F.array_sort(F.collect_list(part)).alias("taken_parts"))
+    joined = documents.join(taken.select("row.doc_id", "taken_parts"), "doc_id").select(*documents.columns, "taken_parts")
+    at = documents.columns.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = map(_cut, batch["text"].to_pylist(), batch["taken_parts"].to_pylist())
+            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["taken_parts"])
+
+    return joined.mapInArrow(cut, documents.schema)

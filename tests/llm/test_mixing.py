@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from roadlake.llm.mixing import mix_sources, permuted, taken_words, targets
+from roadlake.llm.mixing import mix_sources, mixed_documents, permuted, taken_words, targets
 
 
 def test_targets_reshare_what_full_sources_leave():
@@ -36,3 +36,16 @@ def test_mixture_meets_targets_and_repeats_evenly(spark):
     again = taken_words(*mix_sources(spark, documents.repartition(7))).collect()
     assert sorted(map(str, again)) == sorted(map(str, mixture))
     assert taken_words(*mix_sources(spark, documents.limit(0))).count() == 0
+
+
+def test_mixed_texts_hold_the_words_taken(spark):
+    rows = [(i, "  ".join(f"w{i}.{j}" for j in range(i % 200)), "ab"[i % 3 == 0], "x") for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, row string")
+    mixture, fragments = mix_sources(spark, documents)
+    taken = {r.doc_id: r.taken for r in taken_words(mixture, fragments).collect()}
+    words = dict.fromkeys(taken, 0)
+    for row in mixed_documents(documents, fragments).collect():
+        own = row.text.split()
+        assert len(set(own)) == len(own) and set(own) <= set(rows[row.doc_id][1].split())
+        words[row.doc_id] += len(own)
+    assert words == taken
