@@ -35,18 +35,27 @@ def utf8_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def json_object(text: Column) -> Column:
-    """Variant of ``text`` when it is one JSON object, else NULL.
+def parse_whole(text: Column) -> Column:
+    """Variant array of the value in ``text`` and the text's length.
 
-    Evaluates the parse twice when used in one projection; pipelines should
-    project ``F.try_parse_json`` first and apply :func:`object_only` to it.
+    The parser stops after the first value it finds. With the text inside an
+    array that must go on to its length, anything after the value shows.
     """
-    return object_only(F.try_parse_json(text))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
 
 
-def object_only(parsed: Column) -> Column:
-    """Keep a parsed Variant only when it is a JSON object."""
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+def sole_value(parsed: Column, text: Column) -> Column:
+    """The value of :func:`parse_whole`, NULL unless ``text`` holds just this one."""
+    alone = (F.try_variant_get(parsed, "$[1]", "bigint") == F.length(text)) & F.try_variant_get(
+        parsed, "$[2]", "variant"
+    ).isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def with_json(df, text: str):
+    """Add ``_parsed``: the one JSON value that column ``text`` holds, parsed once per row."""
+    wrapped = evaluate_once(df, parse_whole(F.col(text)), "_wrapped")
+    return evaluate_once(wrapped, sole_value(F.col("_wrapped"), F.col(text)), "_parsed").drop("_wrapped")
 
 
 def _field(obj: Column, name: str) -> Column:

@@ -29,6 +29,15 @@ def utc_minute_start(instant: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(60_000_000)))
 
 
+_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def start_of(unit: str, local: Column) -> Column:
+    """TIMESTAMP_NTZ truncated to the minute, hour or day of its own clock."""
+    past = F.pmod(ntz_micros(local), F.lit(_MICROS[unit.lower()]))
+    return F.timestamp_add("MICROSECOND", -past, local)
+
+
 def hour_start(local: Column) -> Column:
     """TIMESTAMP_NTZ truncated to the hour."""
-    return F.date_trunc("hour", local).cast("timestamp_ntz")
+    return start_of("hour", local)

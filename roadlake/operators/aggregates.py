@@ -230,11 +230,9 @@ def zone_congestion_rank_daily(readings: DataFrame) -> DataFrame:
 
 
 def over_limit_share_by_road(readings: DataFrame, road_classes: DataFrame) -> DataFrame:
-    from roadlake.operators.dimensions import bounded_broadcast
-
     classes = road_classes.select(F.col("road_type").alias("_t"), "max_speed")
     joined = readings.filter(F.col("average_speed").isNotNull()).join(
-        bounded_broadcast(classes), F.col("road_type") == F.col("_t"), "inner"
+        classes, F.col("road_type") == F.col("_t"), "inner"
     )
     return (
         joined.groupBy("road_id", "road_type")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions import decode, rules
-from roadlake.operators.dimensions import bounded_broadcast
 from roadlake.schema import READING_FIELDS
 
 NOT_JSON = "not_json"
@@ -29,7 +28,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = decode.utf8_text(F.col("value"))
     with_text = messages.select("*", text.alias("text"))
-    parsed = decode.evaluate_once(with_text, F.try_parse_json("text"), "_parsed")
+    parsed = decode.with_json(with_text, "text")
     fields = F.struct(*decode.reading_fields(F.col("_parsed")), decode.is_object(F.col("_parsed")).alias("_is_object"))
     typed = decode.evaluate_once(parsed, fields, "_f").select(
         "kafka_partition", "kafka_offset", "broker_ts", "value", "text", "_f.*"
@@ -91,7 +90,7 @@ def raw_zone_readings(lines: DataFrame) -> DataFrame:
     from the directory, never from the payload.
     """
     lines = lines.filter(~decode.is_blank(F.col("line")))
-    parsed = decode.evaluate_once(lines, F.try_parse_json("line"), "_parsed")
+    parsed = decode.with_json(lines, "line")
     fields = F.struct(*decode.reading_fields(F.col("_parsed")))
     typed = decode.evaluate_once(parsed, fields, "_f").select(
         "date",
@@ -139,7 +138,7 @@ def with_road_class(readings: DataFrame, road_classes: DataFrame) -> DataFrame:
         F.col("road_type").alias("_class_type"), "max_speed", "capacity"
     )
     return readings.join(
-        bounded_broadcast(classes),
+        classes,
         readings["road_type"] == classes["_class_type"],
         "left",
     ).drop("_class_type")

@@ -23,7 +23,7 @@ def with_previous(df: DataFrame, key: str, ts: str, cols: list[str], bucket: str
     Rows are ordered by ``ts``, which must be unique per key.
     """
     carried = [ts, *cols]
-    rows = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    rows = df.withColumn("_bucket", timefn.start_of(bucket, F.col(ts)))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
     lagged = rows.select(
         "*",
@@ -89,7 +89,7 @@ def congestion_episodes(deduplicated: DataFrame, threshold: float = 80.0, bucket
         .select("sensor_id", "event_ts", "occupancy_rate")
         .withColumn("_hot", F.coalesce(F.col("occupancy_rate") > threshold, F.lit(False)))
         .withColumn("_break", F.when(F.col("_hot"), 0).otherwise(1))
-        .withColumn("_bucket", F.date_trunc(bucket, F.col("event_ts")))
+        .withColumn("_bucket", timefn.start_of(bucket, F.col("event_ts")))
     )
     in_bucket = Window.partitionBy("sensor_id", "_bucket").orderBy("event_ts").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -24,10 +24,10 @@ from roadlake.sources import stores
 log = logging.getLogger(__name__)
 
 ANALYTICS_LAYOUT = {
-    "traffic_by_zone": ["zone", "run_date", "run_id"],
-    "speed_by_road": ["road_type", "run_date", "run_id"],
-    "congestion_alerts": ["run_date", "run_id"],
-    "mobility_summary": ["zone", "run_date", "run_id"],
+    "traffic_by_zone": ("zone",),
+    "speed_by_road": ("road_type",),
+    "congestion_alerts": (),
+    "mobility_summary": ("zone",),
 }
 
 
@@ -54,7 +54,7 @@ def raw_to_processed(lines: DataFrame, processed_root: str, run_ts: dt.datetime)
             ("congestion_alerts", congestion),
             ("speed_by_road", speed),
         ):
-            stores.write_run(stores.stamp_run(df, run_ts), f"{processed_root}/{name}", ["run_date", "run_id"])
+            stores.write_run(df, f"{processed_root}/{name}", run_ts)
     finally:
         zones.unpersist()
 
@@ -125,8 +125,8 @@ def analytics_tables(
 def write_analytics(tables: dict[str, DataFrame], analytics_root: str, run_ts: dt.datetime) -> None:
     """Stamp processed_date and the run, then write the four Snappy tables."""
     for name, df in tables.items():
-        stamped = stores.stamp_run(df.withColumn("processed_date", stores.instant(run_ts)), run_ts)
-        stores.write_run(stamped, f"{analytics_root}/{name}", ANALYTICS_LAYOUT[name])
+        stamped = df.withColumn("processed_date", stores.instant(run_ts))
+        stores.write_run(stamped, f"{analytics_root}/{name}", run_ts, ANALYTICS_LAYOUT[name])
 
 
 ANALYTICS_SCHEMAS = {
@@ -187,7 +187,7 @@ def analytics_to_serving(
     export_ts: dt.datetime,
     run_id: int | None = None,
 ) -> None:
-    """Replace the rows of the four serving tables with the analytics rows.
+    """Replace the rows of the four serving tables with the analytics rows of one run, by default the latest.
 
     Uses overwrite with truncate, so an existing table keeps its definition
     and grants and a missing one is created. The four tables are replaced one
@@ -195,6 +195,8 @@ def analytics_to_serving(
     """
     from roadlake.sources import serving
 
+    if run_id is None:
+        run_id = read_analytics(spark, analytics_root, "mobility_summary").agg(F.max("run_id")).first()[0]
     for name in SERVING_COLUMNS:
         rows = serving_table(read_analytics(spark, analytics_root, name, run_id), name, export_ts)
         serving.replace_table(rows, url, name, properties)

@@ -20,17 +20,14 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def message_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream message files that land in ``folder`` and match ``file_glob``."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the message table at ``path``, one file or a folder in which files land."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A file stream takes a plain path for a folder; a pattern that only this path matches fits a file, too.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def kafka_message_stream(

@@ -20,9 +20,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadlake.functions import decode, timefn
 
-# How far a device clock may run ahead of the broker before windows risk
-# closing early. It bounds how long a window's state is kept after its close.
-DEFAULT_CLOCK_SKEW = "1 hour"
+# How far a device clock may run ahead of the broker, or a message arrive out
+# of broker order, before windows risk closing early.
+DEFAULT_CLOCK_SKEW = dt.timedelta(hours=1)
 
 
 def _windowed(
@@ -30,22 +30,27 @@ def _windowed(
     window: str,
     slide: str | None,
     lateness_minutes: int,
-    skew: str,
+    skew: dt.timedelta,
 ) -> DataFrame:
+    """Readings with their windows ``w``; a window's state is kept until no reading can count in it."""
     w = F.window("event_ts", window, slide) if slide else F.window("event_ts", window)
     with_w = readings.select("*", w.alias("w"))
+    # The newest reading may close as late as its clock's lead, a window and the lateness
+    # after the broker's time, while readings that close right now still arrive.
+    length, unit = window.split()
+    delay = dt.timedelta(**{unit: int(length)}) + dt.timedelta(minutes=lateness_minutes) + skew
     # Close time as an instant: the window end (a UTC wall clock) plus the
     # allowed lateness, comparable with broker time and usable as watermark.
     close_micros = timefn.ntz_micros(F.col("w.end")) + F.lit(lateness_minutes * 60_000_000)
     return (
         with_w.withColumn("close_ts", F.timestamp_micros(close_micros))
         .filter(F.col("broker_ts") <= F.col("close_ts"))
-        .withWatermark("close_ts", skew)
+        .withWatermark("close_ts", f"{int(delay.total_seconds())} seconds")
     )
 
 
 def windowed_zone_occupancy(
-    accepted: DataFrame, window: str = "15 minutes", lateness_minutes: int = 30, skew: str = DEFAULT_CLOCK_SKEW
+    accepted: DataFrame, window: str = "15 minutes", lateness_minutes: int = 30, skew: dt.timedelta = DEFAULT_CLOCK_SKEW
 ) -> DataFrame:
     """Per zone (directory form) and event-time window: readings and mean occupancy."""
     rows = accepted.withColumn("zone", decode.zone_directory(F.col("zone")))
@@ -69,7 +74,7 @@ def sliding_road_speed(
     window: str = "60 minutes",
     slide: str = "15 minutes",
     lateness_minutes: int = 60,
-    skew: str = DEFAULT_CLOCK_SKEW,
+    skew: dt.timedelta = DEFAULT_CLOCK_SKEW,
 ) -> DataFrame:
     """Per road and sliding window: readings and mean speed."""
     rows = accepted.filter(F.col("road_id").isNotNull() & F.col("average_speed").isNotNull())
@@ -94,7 +99,7 @@ def congestion_alerts(
     lateness_minutes: int = 10,
     min_readings: int = 3,
     threshold: float = 80.0,
-    skew: str = DEFAULT_CLOCK_SKEW,
+    skew: dt.timedelta = DEFAULT_CLOCK_SKEW,
 ) -> DataFrame:
     """Windows where a zone's mean occupancy exceeds the threshold on enough readings."""
     rows = accepted.filter(F.col("occupancy_rate").isNotNull()).withColumn(
@@ -151,20 +156,23 @@ def latest_reading_state(accepted: DataFrame) -> DataFrame:
 
 DEDUP_OUTPUT = "kafka_partition int, kafka_offset bigint, sensor_id string, event_ts timestamp_ntz"
 DEDUP_STATE = "digests array<binary>, last_seen_us array<bigint>"
-DEDUP_BUCKETS = 64
+DEDUP_BUCKETS = 1024
+DISORDER = dt.timedelta(hours=1)
 
 
-def _dedup_function(horizon: dt.timedelta):
+def _dedup_function(horizon: dt.timedelta, disorder: dt.timedelta):
     """State function over one hash bucket of payloads.
 
     The state maps payload digest to the last arrival time (epoch
     microseconds). Within a micro-batch rows are ordered by arrival; a row
     is dropped when the previous copy of its payload (kept or not) arrived
-    at most ``horizon`` earlier. Entries older than the watermark minus
-    ``horizon`` are pruned. Built in a function so workers receive it by
-    value.
+    at most ``horizon`` earlier. Entries that are older than the bucket's
+    newest arrival by more than ``horizon`` and ``disorder`` are forgotten; a
+    message is never dropped for arriving late. Built in a function so workers
+    receive it by value.
     """
     horizon_us = int(horizon.total_seconds() * 1_000_000)
+    kept_us = horizon_us + int(disorder.total_seconds() * 1_000_000)
 
     def dedup(key, batches, state):
         import numpy as np
@@ -173,9 +181,6 @@ def _dedup_function(horizon: dt.timedelta):
         if state.exists:
             digests, seen = state.get
             known = dict(zip((bytes(d) for d in digests), seen))
-        if state.hasTimedOut:
-            state.remove()
-            return
         pdf = pd.concat(list(batches), ignore_index=True)
         t = pd.to_datetime(pdf["broker_ts"]).astype("datetime64[us]").astype("int64").to_numpy()
         pdf = pdf.assign(_t=t, _d=pdf["digest"].map(bytes))
@@ -189,13 +194,9 @@ def _dedup_function(horizon: dt.timedelta):
         latest = pdf.groupby("_d")["_t"].max()
         for digest, last in latest.items():
             known[digest] = max(int(last), known.get(digest, int(last)))
-        floor = state.getCurrentWatermarkMs() * 1000 - horizon_us
+        floor = max(known.values()) - kept_us
         known = {d: s for d, s in known.items() if s >= floor}
-        if known:
-            state.update((list(known.keys()), list(known.values())))
-            state.setTimeoutTimestamp(max(known.values()) // 1000 + horizon_us // 1000 + 1)
-        else:
-            state.remove()
+        state.update((list(known.keys()), list(known.values())))
         yield pdf.loc[keep, ["kafka_partition", "kafka_offset", "sensor_id", "event_ts"]]
 
     return dedup
@@ -204,7 +205,7 @@ def _dedup_function(horizon: dt.timedelta):
 def deduplicate_resends(
     accepted: DataFrame,
     horizon: dt.timedelta = dt.timedelta(hours=1),
-    disorder: str = "10 minutes",
+    disorder: dt.timedelta = DISORDER,
     buckets: int = DEDUP_BUCKETS,
 ) -> DataFrame:
     """Drop messages whose exact bytes arrived at most ``horizon`` after a previous copy.
@@ -212,8 +213,8 @@ def deduplicate_resends(
     Payloads are identified by their SHA-256 digest and spread over
     ``buckets`` state keys, so each micro-batch makes one vectorised call
     per bucket instead of one per payload; a payload repeated very often
-    stays one digest in one bucket. State expires with the broker-time
-    watermark; ``disorder`` is how far out of broker order messages arrive.
+    stays one digest in one bucket. ``disorder`` is how far out of broker order
+    copies are still recognised.
     """
     digest = F.unhex(F.sha2(F.col("value"), 256))
     return (
@@ -226,13 +227,12 @@ def deduplicate_resends(
             "sensor_id",
             "event_ts",
         )
-        .withWatermark("broker_ts", disorder)
         .groupBy("bucket")
         .applyInPandasWithState(
-            _dedup_function(horizon),
+            _dedup_function(horizon, disorder),
             DEDUP_OUTPUT,
             DEDUP_STATE,
             "append",
-            GroupStateTimeout.EventTimeTimeout,
+            GroupStateTimeout.NoTimeout,
         )
     )

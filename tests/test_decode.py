@@ -24,6 +24,9 @@ CASES = [
     (14, b'{"zone": "A", "event_time": "2026-02-30T08:00:00"}', "bad_event_time"),
     (15, b'{"zone": "A", "event_time": "2026-03-10T23:30:00-05:00", "vehicle_count": "12"}', "accepted"),
     (16, b'{\n "zone": "Zone Sud",\n "event_time": "2026-03-02 08:00:00Z",\n "vehicle_count": 12.5\n}', "accepted"),
+    (19, b'{"zone": "A", "event_time": "2026-03-02"} xyz', "not_json"),
+    (20, b'{"zone": "A", "event_time": "2026-03-02"}{"a": 1}', "not_json"),
+    (21, b'{"zone": "A", "event_time": "2026-03-02"}, 1', "not_json"),
     (17, b'{"zone": 7, "event_time": "2026-03-02"}', "missing_zone"),
 ]
 

@@ -17,6 +17,6 @@ def test_core_reports_have_no_python_udf(spark):
 
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(reports.topic_throughput(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,broker_ts:timestamp,value:binary>" in plan or "kafka_partition" in plan
+    assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,broker_ts:timestamp,value:binary>" in plan
     plan = _plan(reports.road_zone_placements(spark, data_dir("sf0.001")))
     assert "installed_at" in plan and "lanes" not in plan
