@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions import decode, rules
+from roadlake.functions.zones import zone_key_udf
 from roadlake.schema import READING_FIELDS
 
 NOT_JSON = "not_json"
@@ -81,21 +82,24 @@ def raw_lake_line(decoded: DataFrame) -> DataFrame:
     )
 
 
-def raw_zone_readings(lines: DataFrame) -> DataFrame:
+def raw_zone_readings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed readings of the raw lake, permissively.
 
     ``lines`` has date, zone, file_name, line. Blank lines are skipped; any
     other line gives one row, all payload fields NULL when it is not a JSON
     object, so it still counts in its directory's zone. zone and date come
-    from the directory, never from the payload.
+    from the directory, never from the payload. ``keep`` may name "line" and
+    "_is_object" (whether the line is a JSON object).
     """
     lines = lines.filter(~decode.is_blank(F.col("line")))
     parsed = decode.with_json(lines, "line")
-    fields = F.struct(*decode.reading_fields(F.col("_parsed")))
+    known = [decode.is_object(F.col("_parsed")).alias("_is_object")] if "_is_object" in keep else []
+    fields = F.struct(*decode.reading_fields(F.col("_parsed")), *known)
     typed = decode.evaluate_once(parsed, fields, "_f").select(
         "date",
         "zone",
         "file_name",
+        *[F.col("_f._is_object") if c == "_is_object" else F.col(c) for c in keep],
         *[F.col(f"_f.{c}").alias(c) for c in READING_FIELDS if c != "zone"],
     )
     timed = decode.evaluate_once(typed, decode.parse_event_time(F.col("event_time")), "event_ts")
@@ -111,6 +115,7 @@ def raw_zone_readings(lines: DataFrame) -> DataFrame:
         "occupancy_rate",
         "event_time",
         "event_ts",
+        *keep,
     )
 
 
@@ -195,3 +200,40 @@ def duplicate_readings(accepted: DataFrame) -> DataFrame:
             "last_broker_ts",
         )
     )
+
+
+MISSING_SENSOR = "missing_sensor"
+
+
+def clean_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unique typed readings of the raw lake with one spelling per zone, and the refused lines.
+
+    ``lines`` has date, zone, file_name, line. Of the lines of one sensor and
+    event time the first by (file_name, date, zone, line) stays. Spellings that
+    fold to the same zone key all become the one that most accepted lines have.
+    Refused lines carry the first ``reason`` that applies.
+    """
+    keyed = raw_zone_readings(lines, keep=("line", "_is_object"))
+    spoken = F.replace("zone", F.lit("_"), F.lit(" "))
+    reason = (
+        F.when(~F.col("_is_object"), NOT_JSON)
+        .when(F.col("sensor_id").isNull(), MISSING_SENSOR)
+        .when(F.col("zone").isNull() | decode.is_blank(spoken), MISSING_ZONE)
+        .when(F.col("event_ts").isNull(), BAD_EVENT_TIME)
+    )
+    judged = keyed.withColumn("reason", reason)
+    refused = judged.where("reason is not null").select("date", "zone", "file_name", "line", "reason")
+    kept = judged.where("reason is null")
+    # Counting comes first, so that folding and the vote see one row per spelling.
+    votes = kept.groupBy("zone").count().withColumn("zone_key", zone_key_udf()(spoken))
+    best = votes.groupBy("zone_key").agg(F.min(F.struct(-F.col("count"), F.col("zone").alias("name"))).alias("best"))
+    spelling = votes.join(best, "zone_key").select("zone", "best.name")
+    order = F.struct(
+        "file_name", "date", "zone", "line", "road_id", "road_type", "vehicle_count", "average_speed", "occupancy_rate"
+    )
+    first = kept.groupBy("sensor_id", "event_ts").agg(F.min(order).alias("r")).select("sensor_id", "event_ts", "r.*")
+    unique = first.join(spelling, "zone").select(
+        "sensor_id", "event_ts", "date", F.col("name").alias("zone"), "road_id", "road_type", "vehicle_count",
+        "average_speed", "occupancy_rate",
+    )
+    return unique, refused

@@ -9,7 +9,7 @@ sensor and bucket and is windowed by sensor on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions import rules, timefn
@@ -75,39 +75,41 @@ def status_transitions(deduplicated: DataFrame) -> DataFrame:
     )
 
 
-def congestion_episodes(deduplicated: DataFrame, threshold: float = 80.0, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Maximal runs of consecutive readings of a sensor with occupancy above ``threshold``.
+def run_numbers(rows: DataFrame, key: str, kept: Column, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """The ``kept`` rows of each key with ``run``, a number that consecutive ones share.
 
-    Every reading that is not congested (80 or below, or NULL) breaks a run.
-    A reading's episode number is the count of breaking readings before it,
-    built from a running count inside each (sensor, bucket) plus the breaks
-    of all earlier buckets; congested readings sharing a number form one
-    episode, aggregated with a plain groupBy.
+    Rows are ordered by ``event_ts``; every other row ends a run. A row's number
+    is the count of such rows before it, built from a running count inside each
+    (key, bucket) plus those of all earlier buckets, so no task holds a key's
+    whole history.
     """
     rows = (
-        deduplicated.filter(F.col("sensor_id").isNotNull())
-        .select("sensor_id", "event_ts", "occupancy_rate")
-        .withColumn("_hot", F.coalesce(F.col("occupancy_rate") > threshold, F.lit(False)))
-        .withColumn("_break", F.when(F.col("_hot"), 0).otherwise(1))
+        rows.withColumn("_kept", F.coalesce(kept, F.lit(False)))
+        .withColumn("_break", F.when(F.col("_kept"), 0).otherwise(1))
         .withColumn("_bucket", timefn.start_of(bucket, F.col("event_ts")))
     )
-    in_bucket = Window.partitionBy("sensor_id", "_bucket").orderBy("event_ts").rowsBetween(
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy("event_ts").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = rows.withColumn("_local", F.sum("_break").over(in_bucket))
-    per_bucket = rows.groupBy("sensor_id", "_bucket").agg(F.sum("_break").alias("_n"))
-    earlier = Window.partitionBy("sensor_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        F.col("sensor_id").alias("_sid"),
-        F.col("_bucket").alias("_b"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    per_bucket = rows.groupBy(key, "_bucket").agg(F.sum("_break").alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = running.where("_kept").join(offsets, [key, "_bucket"])
+    return numbered.withColumn("run", F.col("_offset") + F.col("_local")).drop(
+        "_kept", "_break", "_bucket", "_local", "_offset"
     )
-    numbered = running.join(
-        offsets, (F.col("sensor_id") == F.col("_sid")) & (F.col("_bucket") == F.col("_b")), "left"
-    ).withColumn("_episode", F.col("_offset") + F.col("_local"))
+
+
+def congestion_episodes(deduplicated: DataFrame, threshold: float = 80.0, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Maximal runs of consecutive readings of a sensor with occupancy above ``threshold``.
+
+    Every reading that is not congested (80 or below, or NULL) breaks a run.
+    """
+    rows = deduplicated.filter(F.col("sensor_id").isNotNull()).select("sensor_id", "event_ts", "occupancy_rate")
     return (
-        numbered.filter(F.col("_hot"))
-        .groupBy("sensor_id", "_episode")
+        run_numbers(rows, "sensor_id", F.col("occupancy_rate") > threshold, bucket)
+        .groupBy("sensor_id", "run")
         .agg(
             F.min("event_ts").alias("start_ts"),
             F.max("event_ts").alias("end_ts"),

@@ -34,6 +34,14 @@ def latest_complete_run(zone_traffic: DataFrame, zone_congestion: DataFrame, roa
     )
 
 
+def rows_of_complete_runs(*snapshots: DataFrame) -> list[DataFrame]:
+    """Each table's distinct rows of the runs that all tables hold."""
+    runs = snapshots[0].select("run_id").distinct()
+    for other in snapshots[1:]:
+        runs = runs.join(other.select("run_id"), "run_id", "left_semi")
+    return [table.join(runs, "run_id", "left_semi").distinct() for table in snapshots]
+
+
 def rows_of_run(snapshots: DataFrame, run: DataFrame) -> DataFrame:
     """Distinct rows of ``snapshots`` that belong to the single run in ``run``.
 

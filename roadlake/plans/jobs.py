@@ -166,6 +166,26 @@ def processed_to_analytics(
     return zones
 
 
+def backfill_analytics(
+    zone_traffic: DataFrame, zone_congestion: DataFrame, road_speed: DataFrame, analytics_root: str, run_ts: dt.datetime
+) -> None:
+    """Rebuild all four analytics tables for every complete run, replacing what they held."""
+    stamps = ("run_date", "run_id")
+    traffic, congestion, speed = S.rows_of_complete_runs(zone_traffic, zone_congestion, road_speed)
+    traffic, congestion = K.traffic_kpis(traffic, stamps), K.congestion_kpis(congestion, stamps)
+    tables = {
+        "traffic_by_zone": traffic,
+        "speed_by_road": K.speed_kpis(speed, stamps),
+        "congestion_alerts": congestion,
+        "mobility_summary": K.mobility_summary_by_run(traffic, congestion),
+    }
+    for name, df in tables.items():
+        # One task per run's folder, not a small file from every task.
+        stamped = df.withColumn("processed_date", stores.instant(run_ts)).repartition("run_id")
+        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*stamps, *ANALYTICS_LAYOUT[name]).parquet(f"{analytics_root}/{name}")
+
+
 SERVING_COLUMNS = {
     "traffic_by_zone": ["zone", "vehicle_count_avg", "occupancy_rate_avg", "traffic_level"],
     "speed_by_road": ["road_id", "road_type", "speed_avg_kmh", "speed_category"],
