@@ -8,6 +8,8 @@ so a quoted "12" or a 12.5 vehicle count never turns into a number.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,9 +89,9 @@ def evaluate_once(df, value: Column, name: str):
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def reading_fields(obj: Column) -> list[Column]:
-    """The eight reading fields of a parsed object, each aliased by name."""
-    return [_typed(obj, name).alias(name) for name in READING_FIELDS]
+def reading_fields(obj: Column, names: Collection[str] = READING_FIELDS) -> list[Column]:
+    """The reading fields ``names`` of a parsed object, by default all eight, each aliased by name."""
+    return [_typed(obj, name).alias(name) for name in READING_FIELDS if name in names]
 
 
 def parse_event_time(text: Column) -> Column:

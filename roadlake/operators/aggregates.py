@@ -35,6 +35,35 @@ def zone_aggregate(readings: DataFrame) -> DataFrame:
     )
 
 
+def place_sums(readings: DataFrame) -> DataFrame:
+    """Sums and counts per (zone, road_id, road_type), from which zone and road means follow."""
+    measures = ("vehicle_count", "occupancy_rate", "average_speed")
+    return readings.groupBy("zone", "road_id", "road_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(m).alias(m) for m in measures],
+        *[F.count(m).alias(f"{m}_n") for m in measures],
+    )
+
+
+def _mean(measure: str) -> F.Column:
+    return F.sum(measure) / F.nullif(F.sum(f"{measure}_n"), F.lit(0))
+
+
+def zone_aggregate_of(sums: DataFrame) -> DataFrame:
+    """The result of :func:`zone_aggregate` from :func:`place_sums`."""
+    means = sums.groupBy("zone").agg(
+        _mean("vehicle_count").alias("avg_vehicle_count"),
+        _mean("occupancy_rate").alias("avg_occupancy_rate"),
+        F.sum("rows").alias("measurements_count"),
+    )
+    return means.withColumn("status", rules.congestion_status(F.col("avg_occupancy_rate")))
+
+
+def speed_by_road_of(sums: DataFrame) -> DataFrame:
+    """The result of :func:`speed_by_road` from :func:`place_sums`."""
+    return sums.groupBy("road_id", "road_type").agg(_mean("average_speed").alias("avg_speed"))
+
+
 def speed_by_road(readings: DataFrame) -> DataFrame:
     """Mean speed per (road_id, road_type), not weighted by vehicle counts."""
     return readings.groupBy("road_id", "road_type").agg(F.avg("average_speed").alias("avg_speed"))

@@ -82,41 +82,44 @@ def raw_lake_line(decoded: DataFrame) -> DataFrame:
     )
 
 
-def raw_zone_readings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+LAKE_FIELDS = (
+    "sensor_id",
+    "road_id",
+    "road_type",
+    "vehicle_count",
+    "average_speed",
+    "occupancy_rate",
+    "event_time",
+    "event_ts",
+)
+
+
+def raw_zone_readings(
+    lines: DataFrame, fields: tuple[str, ...] = LAKE_FIELDS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed readings of the raw lake, permissively.
 
     ``lines`` has date, zone, file_name, line. Blank lines are skipped; any
     other line gives one row, all payload fields NULL when it is not a JSON
     object, so it still counts in its directory's zone. zone and date come
-    from the directory, never from the payload. ``keep`` may name "line" and
-    "_is_object" (whether the line is a JSON object).
+    from the directory, never from the payload. Only the payload ``fields``
+    asked for are taken out of the JSON, and event times are parsed only for
+    ``event_ts``. ``keep`` may name "line" and "_is_object" (whether the line is
+    a JSON object).
     """
     lines = lines.filter(~decode.is_blank(F.col("line")))
     parsed = decode.with_json(lines, "line")
-    known = [decode.is_object(F.col("_parsed")).alias("_is_object")] if "_is_object" in keep else []
-    fields = F.struct(*decode.reading_fields(F.col("_parsed")), *known)
-    typed = decode.evaluate_once(parsed, fields, "_f").select(
-        "date",
-        "zone",
-        "file_name",
-        *[F.col("_f._is_object") if c == "_is_object" else F.col(c) for c in keep],
-        *[F.col(f"_f.{c}").alias(c) for c in READING_FIELDS if c != "zone"],
-    )
-    timed = decode.evaluate_once(typed, decode.parse_event_time(F.col("event_time")), "event_ts")
-    return timed.select(
-        "date",
-        "zone",
-        "file_name",
-        "sensor_id",
-        "road_id",
-        "road_type",
-        "vehicle_count",
-        "average_speed",
-        "occupancy_rate",
-        "event_time",
-        "event_ts",
-        *keep,
-    )
+    wanted = {"event_time" if name == "event_ts" else name for name in fields}
+    taken = decode.reading_fields(F.col("_parsed"), wanted)
+    if "_is_object" in keep:
+        taken.append(decode.is_object(F.col("_parsed")).alias("_is_object"))
+    columns = ["date", "zone", "file_name", *(name for name in keep if name != "_is_object")]
+    typed = parsed.select(*columns)
+    if taken:
+        typed = decode.evaluate_once(parsed, F.struct(*taken), "_f").select(*columns, "_f.*")
+    if "event_ts" in fields:
+        typed = decode.evaluate_once(typed, decode.parse_event_time(F.col("event_time")), "event_ts")
+    return typed.select("date", "zone", "file_name", *fields, *keep)
 
 
 def with_event_status(readings: DataFrame) -> DataFrame:

@@ -33,8 +33,9 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(folder, "raw_lines"))
 
 
-def lake_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return R.raw_zone_readings(raw_lines(spark, folder))
+def lake_readings(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Readings of the raw lake, with only the payload ``fields`` if any are named."""
+    return R.raw_zone_readings(raw_lines(spark, folder), fields or R.LAKE_FIELDS)
 
 
 def road_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,13 +34,13 @@ ANALYTICS_LAYOUT = {
 def raw_to_processed(lines: DataFrame, processed_root: str, run_ts: dt.datetime) -> None:
     """Aggregate every raw-lake reading into the three processed tables of one run.
 
-    The zone aggregate is computed once and persisted (it has one row per
-    zone), then split into the traffic and congestion tables, so the lake is
-    scanned twice (zones, roads) rather than once per table.
+    The lake is read once, into sums per zone and road that are small enough to
+    keep; all three tables follow from them.
     """
-    readings = R.raw_zone_readings(lines)
-    zones = A.zone_aggregate(readings).persist()
+    fields = ("road_id", "road_type", "vehicle_count", "average_speed", "occupancy_rate")
+    sums = A.place_sums(R.raw_zone_readings(lines, fields)).persist()
     try:
+        zones = A.zone_aggregate_of(sums)
         traffic = zones.select("zone", "avg_vehicle_count", "avg_occupancy_rate")
         congestion = zones.select(
             "zone",
@@ -48,7 +48,7 @@ def raw_to_processed(lines: DataFrame, processed_root: str, run_ts: dt.datetime)
             "measurements_count",
             "status",
         )
-        speed = A.speed_by_road(readings)
+        speed = A.speed_by_road_of(sums)
         for name, df in (
             ("traffic_by_zone", traffic),
             ("congestion_alerts", congestion),
@@ -56,7 +56,7 @@ def raw_to_processed(lines: DataFrame, processed_root: str, run_ts: dt.datetime)
         ):
             stores.write_run(df, f"{processed_root}/{name}", run_ts)
     finally:
-        zones.unpersist()
+        sums.unpersist()
 
 
 def processed_zone_rows(spark: SparkSession, processed_root: str, run_id: int | None = None) -> DataFrame:

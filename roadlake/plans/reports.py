@@ -25,11 +25,6 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return I.decoded(spark, folder).select(*R.DECODED_COLUMNS)
 
 
-def ingest_rejects_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages ingest refuses, with the first failing reason and raw bytes."""
-    return R.rejected_messages(I.decoded(spark, folder))
-
-
 def reading_event_status(spark: SparkSession, folder: str) -> DataFrame:
     """Congestion / Dense / Fluide label of each accepted reading."""
     return R.with_event_status(I.accepted(spark, folder)).select(
@@ -147,17 +142,17 @@ def raw_zone_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_by_road(spark: SparkSession, folder: str) -> DataFrame:
     """Mean speed per (road_id, road_type) over all raw lake readings."""
-    return A.speed_by_road(I.lake_readings(spark, folder)).select("road_id", "road_type", "avg_speed")
+    return A.speed_by_road(I.lake_readings(spark, folder, "road_id", "road_type", "average_speed"))
 
 
 def zone_kpis_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lake straight to labelled per-zone traffic and congestion KPIs."""
-    return K.zone_kpis_one_pass(A.zone_aggregate(I.lake_readings(spark, folder)))
+    return K.zone_kpis_one_pass(A.zone_aggregate(I.lake_readings(spark, folder, "vehicle_count", "occupancy_rate")))
 
 
 def zone_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Per zone and day: readings, means, status and priority."""
-    return A.zone_daily_kpis(I.lake_readings(spark, folder)).select(
+    return A.zone_daily_kpis(I.lake_readings(spark, folder, "vehicle_count", "occupancy_rate")).select(
         "zone", "date", "readings", "avg_vehicle_count", "avg_occupancy_rate", "status", "congestion_priority"
     )
 

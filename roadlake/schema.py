@@ -97,11 +97,3 @@ ROAD_SPEED_SCHEMA = T.StructType(
         T.StructField("run_id", T.LongType()),
     ]
 )
-
-# Road classes of the original three-class network: speed limit and
-# capacity by road type. Deployments normally load their own table.
-DEFAULT_ROAD_CLASSES = (
-    ("Autoroute", 130, 100),
-    ("Avenue", 60, 50),
-    ("Rue", 30, 20),
-)
