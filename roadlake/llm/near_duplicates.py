@@ -5,7 +5,8 @@ similarity of at least 3/4. Such sets share a shingle among the first quarter
 of each, in any order common to all; the order here puts frequent shingles
 last, so unrelated documents with a common passage seldom meet. Sets that share
 such a shingle form a block, and a signature tree over each block finds the
-pairs that may overlap enough. These are confirmed on the full sets.
+pairs that may overlap enough. The families that these pairs connect are then
+searched again, by trees over their full sets, for the true links.
 
 Equal sets are one leaf, and pairs already known to be connected are skipped,
 so a large family of copies costs about as much as it has members.
@@ -17,18 +18,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.components import connected_components
-from roadlake.llm.grouped import whole_groups
+from roadlake.llm.grouped import first_rows, whole_groups
 from roadlake.llm.shingles import U, mix, shingle_sets
-from roadlake.llm.signature_tree import bitmap, similar_candidates
+from roadlake.llm.signature_tree import bitmap, similar_candidates, similar_pairs
 from roadlake.workspace import new_folder
 
 SLOTS = 1 << 17  # counters of shingle frequency, whatever the number of shingles
 SLICE_POSTINGS = 2_000_000
 BLOCK_SETS = 50_000
+MARKS = 1 << 27  # most bits of the table of documents to look at again
+EARLY = np.uint32(1 << 31)  # flag on a posting's size, see ``rare_postings``
+FAMILY_SHINGLES = 4_000_000
+FULL_TYPES = (pa.int64(), pa.int64(), pa.binary())
 POSTING = np.dtype([("shingle", "<u4"), ("set", "<i8"), ("size", "<u4")])
 SUMMARY = "doc_id long, n_shingles long, set_id long, signature binary, counts binary"
 
@@ -74,7 +80,11 @@ def slot_counts(summary: DataFrame) -> np.ndarray:
 
 
 def rare_postings(documents: DataFrame, counts: np.ndarray, slices: int) -> DataFrame:
-    """The rarest quarter of every set's shingles, packed by slices of the shingles' range."""
+    """The rarest quarter of every set's shingles, packed by slices of the shingles' range.
+
+    The smaller of two similar sets has their first common shingle within its
+    rarest seventh; those postings are flagged ``EARLY``.
+    """
     mean = max(1.0, counts.mean())
     level = np.log2(np.maximum(1, counts / mean) ** 2).astype(np.uint8)
     tiles = np.maximum(1, np.ceil((counts - 2 * mean) / BLOCK_SETS)).astype(np.int64)
@@ -89,10 +99,11 @@ def rare_postings(documents: DataFrame, counts: np.ndarray, slices: int) -> Data
                 order = np.argsort(level[(shingles & U(SLOTS - 1)).astype(np.int64)], kind="stable")
                 chosen.append(shingles[order[:first]])
                 owners.append(set_id(shingles))
-                sizes.append(len(shingles))
-            lengths = list(map(len, chosen[1:]))
-            shingle, owner = np.concatenate(chosen), np.repeat(np.array(owners, np.int64), lengths)
-            size = np.repeat(np.array(sizes, np.uint32), lengths)
+                early = len(shingles) - -(-6 * len(shingles) // 7) + 1
+                sizes.append(len(shingles) | np.where(np.arange(first) < early, EARLY, np.uint32(0)))
+            shingle = np.concatenate(chosen)
+            owner = np.repeat(np.array(owners, np.int64), list(map(len, sizes)))
+            size = np.concatenate([np.empty(0, np.uint32), *sizes]).astype(np.uint32)
             # A very frequent shingle's sets are dealt into tiles, and every two tiles meet in a block of their own.
             copies = tiles[(shingle & U(SLOTS - 1)).astype(np.int64)]
             if len(copies) and copies.max() > 1:
@@ -126,64 +137,104 @@ def shared_blocks(postings: DataFrame, slices: int) -> DataFrame:
                 parts.append(np.frombuffer(rows, POSTING))
         rows = np.concatenate(parts)
         del parts
-        rows = rows[np.lexsort((rows["set"], rows["size"], rows["shingle"]))]
-        rows = rows[np.concatenate([[True], rows[1:] != rows[:-1]])[: len(rows)]]
-        fits = (rows["shingle"][1:] == rows["shingle"][:-1]) & (4 * rows["size"][:-1].astype(np.int64) >= 3 * rows["size"][1:])
-        rows = rows[(np.concatenate([[False], fits]) | np.concatenate([fits, [False]]))[: len(rows)]]
+        size, early = (rows["size"] & ~EARLY).astype(np.int64), rows["size"] >= EARLY
+        order = np.lexsort((rows["set"], size, rows["shingle"]))
+        order = order[first_rows(rows["shingle"][order], rows["set"][order])]
+        rows, size, early = rows[order], size[order], early[order]
+        # Keep a set with the nearest smaller one that is early, and an early one with the next larger.
+        here = np.arange(len(rows))
+        before = np.maximum.accumulate(np.where(early, here, -1))
+        before = np.concatenate([[-1], before])[: len(rows)]
+        near = lambda a, b: (rows["shingle"][a] == rows["shingle"][b]) & (4 * size[a] >= 3 * size[b])
+        after = np.minimum(here + 1, len(rows) - 1)
+        keep = ((before >= 0) & near(before, here)) | (early & (after > here) & near(here, after))
+        rows, size = rows[keep], size[keep]
         block = (number << 32) | rows["shingle"].astype(np.int64)
         yield pa.record_batch(
-            [block, rows["set"].copy(), rows["size"].astype(np.int64)], names=["block", "set_id", "size"]
+            [block, rows["set"].copy(), size], names=["block", "set_id", "size"]
         )
 
     spread = postings.repartitionById(slices, F.col("slice"))
     return spread.mapInArrow(share, "block long, set_id long, size long")
 
 
-def search_blocks(members: DataFrame, settle: bool) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that the signature trees of all blocks leave possible.
+def search_blocks(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that connect all sets which the trees of the blocks leave possible.
 
-    ``members`` has block, set_id, size, signature and component.
+    ``members`` has block, set_id, size and signature.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
-            column = lambda name, table=table: table[name].to_numpy()
+            sets = table["set_id"].to_numpy()
             rows = similar_candidates(
-                column("block"), column("size"), column("component"), table["signature"].to_pylist(), settle
+                table["block"].to_numpy(), table["size"].to_numpy(), sets, table["signature"].to_pylist()
             )
-            found = np.unique(np.sort(column("set_id")[rows], axis=1), axis=0)
+            found = np.unique(np.sort(sets[rows], axis=1), axis=0)
             yield pa.record_batch([found[:, 0].copy(), found[:, 1].copy()], names=["a", "b"])
 
     ordered = members.repartition("block").sortWithinPartitions("block", "size", "set_id")
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
-def confirm(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets have a Jaccard similarity of at least 3/4."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+def marks(ids: DataFrame, column: str) -> np.ndarray:
+    """A table of bits, at most ``MARKS``, with those of all ``ids`` set; other ids' bits are mostly clear."""
+    bits = min(MARKS, 1 << max(16, (8 * ids.count()).bit_length()))
 
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(bits, bool)
         for batch in batches:
-            found = [(set_id(s), s.tobytes()) for s in shingle_sets(batch["text"]) if len(s)]
-            columns = zip(*found, strict=True) if found else ([], [])
-            arrays = [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.binary()), strict=True)]
-            yield pa.record_batch(arrays, names=["set_id", "shingles"])
+            table[mix(batch[column].to_numpy().astype(U)) % U(bits)] = True
+        yield pa.record_batch([pa.array([np.packbits(table).tobytes()], pa.binary())], names=["bits"])
 
-    texts = documents.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi").select("text")
-    shingles = texts.mapInArrow(full, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    table = np.zeros(bits // 8, np.uint8)
+    for row in ids.select(column).coalesce(8).mapInArrow(mark, "bits binary").collect():
+        table |= np.frombuffer(row.bits, np.uint8)
+    return table
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), U), np.frombuffer(y.as_buffer(), U)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= 75 * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+def family_links(documents: DataFrame, sets: DataFrame, families: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of similar sets that connect every family (node, component) as far as links do.
+
+    Each full set travels once to its family. A family with very many shingles
+    is dealt into tiles, and every two tiles meet.
+    """
+    wanted = families.select(F.col("node").alias("set_id"), "component").join(
+        sets.select("set_id", "doc_id", "n_shingles"), "set_id"
+    )
+    # Texts stay where they are: each task picks those that may be wanted and passes on their sets.
+    table = marks(wanted, "doc_id")
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = mix(pc.fill_null(batch["doc_id"], 0).to_numpy().astype(U)) % U(8 * len(table))
+            asked = (table[place >> U(3)] >> (U(7) - (place & U(7))).astype(np.uint8)) & 1
+            part = batch.filter(pa.array(asked.astype(bool)))
+            found = [(d, set_id(s), s.tobytes()) for d, s in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"]))]
+            arrays = [pa.array(x, t) for x, t in zip(zip(*found) if found else ([],) * 3, FULL_TYPES, strict=True)]
+            yield pa.record_batch(arrays, names=["doc_id", "set_id", "shingles"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell", 2_000):
+            cells, ids, raw = table["cell"].to_numpy(), table["set_id"].to_numpy(), table["shingles"].to_pylist()
+            starts = first_rows(cells)
+            found = [np.empty((0, 2), np.int64)]
+            for first, last in zip(starts, [*starts[1:], len(cells)], strict=True):
+                keep = first + np.unique(ids[first:last], return_index=True)[1]  # repeated rows of one document
+                if len(keep) > 1:
+                    found.append(ids[keep][similar_pairs([np.frombuffer(raw[i], U) for i in keep])])
+            pairs = np.concatenate(found)
+            yield pa.record_batch([pairs[:, 0].copy(), pairs[:, 1].copy()], names=["a", "b"])
+
+    tiles = wanted.groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES).alias("tiles"))
+    own = F.pmod(F.xxhash64("set_id"), "tiles")
+    dealt = wanted.join(tiles, "component").select("set_id", "doc_id", "component", own.alias("own"), "tiles")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    cell = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+    shingles = documents.select("doc_id", "text").mapInArrow(full, "doc_id long, set_id long, shingles binary")
+    cells = shingles.join(dealt.select("set_id", "doc_id", cell.alias("cell")), ["doc_id", "set_id"])
+    cells = cells.select("cell", "set_id", "shingles").repartition("cell").sortWithinPartitions("cell")
+    return cells.mapInArrow(link, "a long, b long").distinct()
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -207,19 +258,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     slices = max(1, int(counts.sum() // 4 // SLICE_POSTINGS))
     blocks = kept("blocks", shared_blocks(rare_postings(documents, counts, slices), slices))
     sets = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
     )
     members = blocks.join(sets.select("set_id", "signature"), "set_id")
-    likely = kept("likely", search_blocks(members.withColumn("component", F.col("set_id")), settle=True))
-    links = kept("links", confirm(documents, sets, likely))
-    labels = connected_components(spark, links)
-    if links.count() < likely.count():
-        # Some pairs that joined components were no links: look at all that is left between the components.
-        named = members.join(labels, F.col("set_id") == F.col("node"), "left")
-        named = named.withColumn("component", F.coalesce("component", "set_id"))
-        left = search_blocks(named, settle=False).join(likely, ["a", "b"], "left_anti")
-        more = kept("more", confirm(documents, sets, kept("possible", left)))
-        labels = connected_components(spark, links.union(more))
+    families = connected_components(spark, kept("possible", search_blocks(members)))
+    labels = connected_components(spark, kept("links", family_links(documents, sets, families)))
     named = rows.join(labels, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
