@@ -157,7 +157,8 @@ def mix_sources(
     )
     first = F.greatest(F.lit(0), F.col("block") * BLOCK_WORDS - start)
     last = F.least(size, (F.col("block") + 1) * BLOCK_WORDS - start)
-    fragments = cut.join(drawn, ["source_no", "block"]).select(
+    # The plan's few rows stand for all slots, so Spark would take the slots for a small table.
+    fragments = cut.join(drawn.hint("merge"), ["source_no", "block"]).select(
         "row", "shard", "slot", "pass", first.alias("first"), (last - first).alias("words")
     )
     return rows, fragments
