@@ -26,7 +26,7 @@ SLOTS = 1 << 17
 ORDERS = (2, 3, 4)
 TRAINING_PER_LANGUAGE = 5_000
 SWITCH_PENALTY = 25.0
-CHUNK_LETTERS = 1 << 21
+CHUNK_LETTERS = 1 << 20
 # First code points of blocks that tell scripts apart; a script reaches to the next start.
 SCRIPT_STARTS = {
     0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew", 0x0600: "arabic",

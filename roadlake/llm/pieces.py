@@ -25,7 +25,8 @@ from roadlake.llm.words import Memo, single_spaced
 
 MARK = "▁"  # stands for a space in the model's pieces
 _UNITS = re.compile(r" *[^ ]+| +$")
-BATCH = 2_000
+BATCH = 500
+REMEMBERED = 400_000  # words whose ids a worker keeps
 
 
 def marked_units(text: str) -> list[str]:
@@ -61,7 +62,7 @@ class PieceModel:
         self.lead = len(self.processor.encode("\n"))
         self.pieces = {piece: i for piece, i in pieces.items() if self.encode_unit(piece) == [i]}
         self.longest = max(map(len, self.pieces))
-        self.together = Memo(self._stay_apart)
+        self.together = Memo(self._stay_apart, REMEMBERED)
         self.words: dict[str, bytes] = {}
 
     def encode_unit(self, unit: str) -> list[int]:
@@ -104,7 +105,7 @@ class PieceModel:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text as little-endian 32-bit integers; null and empty texts have none."""
         cut = [marked_units(text) if text else [] for text in texts]
-        if len(self.words) > 1_000_000:
+        if len(self.words) > REMEMBERED:
             self.words.clear()
         self.words.update(self.encode_words({unit for units in cut for unit in units} - self.words.keys()))
         return [b"".join(map(self.words.__getitem__, units)) for units in cut]
