@@ -13,6 +13,7 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,11 +62,20 @@ def pairs(text: str) -> set[tuple[str, ...]]:
     return set(zip(words[:-1], words[1:], strict=True))
 
 
-def similarity(text: str, family: str) -> float:
-    """Largest share of a known notice's word pairs, the ends left out, that the text holds."""
+@cache
+def _notices(family: str) -> list[set[tuple[str, ...]]]:
+    """Word pairs of a family's known notices, the ends left out."""
+    return [{p for p in pairs(notice) if all(p)} for notice in TEMPLATES[family]]
+
+
+def similarity(own: set[tuple[str, ...]], family: str) -> float:
+    """Largest share of a known notice's word pairs that a text's ``own`` pairs hold."""
+    return max(len(notice & own) / max(1, len(notice)) for notice in _notices(family))
+
+
+def resembles_a_notice(text: str) -> bool:
     own = pairs(text)
-    notices = ([p for p in pairs(notice) if all(p)] for notice in TEMPLATES[family])
-    return max(sum(p in own for p in notice) / max(1, len(notice)) for notice in notices)
+    return any(similarity(own, family) >= CONFIRMED / 2 for family in TEMPLATES)
 
 
 @dataclass
@@ -133,7 +143,7 @@ def train(documents: DataFrame) -> LicenceModel:
     lines = hashed_sample(texts, "text", TRAINING_DOCUMENTS).select(F.explode(F.slice(F.split("text", "\n"), 1, 5)).alias("line"))
     lines = lines.where(F.length(F.trim("line")) > 0).select(F.substring("line", 1, 2_000).alias("line"))
     ordinary = sorted(r.line for r in lines.collect())
-    ordinary = [line for line in ordinary if max(similarity(line, f) for f in TEMPLATES) < CONFIRMED / 2]
+    ordinary = [line for line in ordinary if not resembles_a_notice(line)]
     rows, features = _examples(ordinary), []
     for label, text in rows:
         slots, _ = paragraph_slots(text.encode(), np.zeros(1, np.int64))
@@ -176,7 +186,7 @@ def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
         found: list[list[dict]] = [[] for _ in texts]
         for i in np.flatnonzero(known >= 0.5):
             name, text = model.families[family[i]], data[starts[i] : ends[i]].decode()
-            if (like := similarity(text, name)) >= CONFIRMED:
+            if (like := similarity(pairs(text), name)) >= CONFIRMED:
                 own = int(np.searchsorted(firsts, i, side="right")) - 1
                 row = {"family": name, "probability": known[i], "similarity": like, "paragraph": i - firsts[own]}
                 found[own].append(row)
