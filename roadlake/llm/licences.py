@@ -1,10 +1,13 @@
-"""Finding licence notices in texts, paragraph by paragraph.
+"""Finding licence notices in texts, on single lines or wrapped over several.
 
 A logistic regression over hashed word n-grams gives every paragraph a licence
 family or "unknown". It learns from varied licence notices and from ordinary
 paragraphs of the corpus; paragraphs held back from the fit then calibrate how
 sure it must be to prefer a family to "unknown". What it reports is confirmed
 by comparison with the family's known notices.
+
+Every line is judged alone and joined with the lines after it, as far as a
+known notice could reach. Comment marks are no words, so they do not matter.
 """
 
 from __future__ import annotations
@@ -37,21 +40,21 @@ FIELDS = "licences array<struct<family: string, probability: double, similarity:
 _WORD = re.compile(r"[a-z0-9]+")
 
 
-def paragraph_slots(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of all word n-grams of joined texts, and the paragraph that holds each.
-
-    ``starts`` are the paragraphs' first bytes. Punctuation counts as space.
-    """
-    plain = data.translate(_PLAIN)
-    words, owner = word_hashes(np.frombuffer(plain, np.uint8), np.append(starts, len(data)))
-    slots, owners, run = [], [], np.zeros(len(words), U)
+def ngram_slots(words: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
+    """For each order, the slots of the n-grams that start at every word; ``SLOTS`` where one would leave its text."""
+    slots, run = [], np.zeros(len(words), U)
     for order in range(ORDERS):
-        last = len(words) - order
-        run = mix(run[:last] * U(3) + words[order:]) if last > 0 else words[:0]
-        whole = owner[order:] == owner[: max(0, last)]
-        slots.append((run[whole] >> U(49)).astype(np.int64))
-        owners.append(owner[: max(0, last)][whole])
-    return np.concatenate(slots), np.concatenate(owners)
+        last = max(0, len(words) - order)
+        run = mix(run[:last] * U(3) + words[order:])
+        found = np.full(len(words), SLOTS, np.int64)
+        found[:last] = np.where(text[order:] == text[:last], (run >> U(49)).astype(np.int64), SLOTS)
+        slots.append(found)
+    return slots
+
+
+def plain_words(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the line that holds each; ``starts`` are the lines' first bytes. Punctuation counts as space."""
+    return word_hashes(np.frombuffer(data.translate(_PLAIN), np.uint8), np.append(starts, len(data)))
 
 
 _PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -68,6 +71,11 @@ def _notices(family: str) -> list[set[tuple[str, ...]]]:
     return [{p for p in pairs(notice) if all(p)} for notice in TEMPLATES[family]]
 
 
+@cache
+def longest_notice() -> int:
+    return max(len(_WORD.findall(notice.lower())) for notices in TEMPLATES.values() for notice in notices)
+
+
 def similarity(own: set[tuple[str, ...]], family: str) -> float:
     """Largest share of a known notice's word pairs that a text's ``own`` pairs hold."""
     return max(len(notice & own) / max(1, len(notice)) for notice in _notices(family))
@@ -86,18 +94,40 @@ class LicenceModel:
     slope: float  # calibration of the margin over "unknown"
     shift: float
 
-    def probabilities(self, slots: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each paragraph's likeliest family and the calibrated probability that it is no unknown text."""
-        counts = np.bincount(owner, minlength=n)
-        scores = np.zeros((n, len(self.offsets)))
-        if len(slots):
-            order = np.argsort(owner, kind="stable")
-            first = np.flatnonzero(np.concatenate([[True], np.diff(owner[order]) != 0]))
-            scores[owner[order][first]] = np.add.reduceat(self.weights[slots[order]], first, axis=0)
-        scores = scores / np.sqrt(np.maximum(1, counts))[:, None] + self.offsets
-        margin = scores[:, :-1].max(axis=1) - scores[:, -1]
-        known = 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -50, 50)))
-        return scores[:, :-1].argmax(axis=1), np.where(counts > 0, known, 0.0)
+    def passages(self, words: np.ndarray, line: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Runs of neighbouring lines that are likely notices, shorter runs first.
+
+        ``line`` and ``text`` tell where each word stands. Yields arrays of the
+        first and last line, the likeliest family, and the calibrated
+        probability that the run is no unknown text. Lines without words are
+        passed over. The lines between first and last have no more words than
+        the longest known notice, so a wrapped notice always has its run.
+        """
+        if not len(words):
+            return
+        begin = np.flatnonzero(np.concatenate([[True], np.diff(line) != 0]))
+        end, line, own = np.append(begin[1:], len(words)), line[begin], text[begin]
+        # The last column counts n-grams; the last row stands for none.
+        table = np.pad(np.column_stack([self.weights, np.ones(SLOTS, np.float32)]), ((0, 1), (0, 0)))
+        sums, leaving = np.zeros((len(begin), table.shape[1])), np.zeros((len(begin), table.shape[1]))
+        for order, slots in enumerate(ngram_slots(words, text)):
+            sums += np.add.reduceat(table[slots], begin, axis=0)
+            for back in range(1, order + 1):  # n-grams that start up to a line's end and reach beyond it
+                at = end - back
+                inside = (at >= 0) & (text[at] == own)
+                leaving[inside] += table[slots[at[inside]]]
+        sums = np.concatenate([np.zeros((1, table.shape[1])), np.cumsum(sums, axis=0)])
+        first = last = np.arange(len(begin))
+        while len(first):
+            total = sums[last + 1] - sums[first] - leaving[last]
+            scores = total[:, :-1] / np.sqrt(np.maximum(1, total[:, -1:])) + self.offsets
+            margin = scores[:, :-1].max(axis=1) - scores[:, -1]
+            known = 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -50, 50)))
+            sure = np.flatnonzero(known >= 0.5)
+            yield line[first[sure]], line[last[sure]], scores[sure, :-1].argmax(axis=1), known[sure]
+            first, last = first[last + 1 < len(begin)], last[last + 1 < len(begin)] + 1
+            near = (own[last] == own[first]) & (begin[last] - end[first] <= longest_notice())
+            first, last = first[near], last[near]
 
 
 def _examples(ordinary: list[str]) -> list[tuple[int, str]]:
@@ -146,7 +176,9 @@ def train(documents: DataFrame) -> LicenceModel:
     ordinary = [line for line in ordinary if not resembles_a_notice(line)]
     rows, features = _examples(ordinary), []
     for label, text in rows:
-        slots, _ = paragraph_slots(text.encode(), np.zeros(1, np.int64))
+        words, owner = plain_words(text.encode(), np.zeros(1, np.int64))
+        slots = np.concatenate(ngram_slots(words, owner))
+        slots = slots[slots < SLOTS]
         found, counts = np.unique(slots, return_counts=True)
         features.append((float(label), found, counts / np.sqrt(max(1, len(slots)))))
     held = [i % 5 == 0 for i in range(len(rows))]
@@ -161,13 +193,28 @@ def train(documents: DataFrame) -> LicenceModel:
     return model
 
 
+def _holds_a_run(runs: dict[int, tuple[int, float]], first: int, last: int) -> bool:
+    return any(at in runs and runs[at][0] <= last for at in range(first, last + 1))
+
+
+def _joined(runs: dict[int, tuple[int, float]]) -> list[tuple[int, int, float]]:
+    """Runs (first line: last line, probability) as (first, last, probability); those that share lines are one notice."""
+    joined: list[tuple[int, int, float]] = []
+    for first, (last, known) in sorted(runs.items()):
+        if joined and first <= joined[-1][1]:
+            start, end, other = joined.pop()
+            first, last, known = start, max(end, last), max(other, known)
+        joined.append((first, last, known))
+    return joined
+
+
 def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """Add ``licences`` to every row of ``documents``: the confirmed notices of its text, in order.
 
     A notice has its family, the calibrated probability, its similarity to a
-    known notice, and the number of its paragraph (from 0; paragraphs end with
-    newlines). Null and empty texts have none. Other columns stay; one named
-    ``licences`` is replaced.
+    known notice, and the number of its first paragraph (from 0; paragraphs end
+    with newlines). Null and empty texts have none. Other columns stay; one
+    named ``licences`` is replaced.
     """
     kept = documents.drop("licences")
     schema = T.StructType([*kept.schema.fields, *T.StructType.fromDDL(FIELDS).fields])
@@ -182,15 +229,22 @@ def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
         ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 10) + 1
         starts = np.concatenate([[0], ends[:-1]])
         firsts = np.searchsorted(starts, np.concatenate([[0], np.cumsum(list(map(len, raw)))[:-1]]))
-        family, known = model.probabilities(*paragraph_slots(data, starts), len(starts))
+        owner = np.searchsorted(firsts, np.arange(len(starts)), side="right") - 1
+        words, line = plain_words(data, starts)
+        runs: dict[str, dict[int, tuple[int, float]]] = {name: {} for name in model.families}
+        for passages in model.passages(words, line, owner[line]):
+            for first, last, family, known in zip(*(a.tolist() for a in passages), strict=True):
+                name = model.families[family]
+                if not _holds_a_run(runs[name], first, last):
+                    if similarity(pairs(data[starts[first] : ends[last]].decode()), name) >= CONFIRMED:
+                        runs[name][first] = last, known
         found: list[list[dict]] = [[] for _ in texts]
-        for i in np.flatnonzero(known >= 0.5):
-            name, text = model.families[family[i]], data[starts[i] : ends[i]].decode()
-            if (like := similarity(pairs(text), name)) >= CONFIRMED:
-                own = int(np.searchsorted(firsts, i, side="right")) - 1
-                row = {"family": name, "probability": known[i], "similarity": like, "paragraph": i - firsts[own]}
-                found[own].append(row)
-        return found
+        for name, own in runs.items():
+            for first, last, known in _joined(own):
+                like = similarity(pairs(data[starts[first] : ends[last]].decode()), name)
+                row = {"family": name, "probability": known, "similarity": like, "paragraph": first - firsts[owner[first]]}
+                found[owner[first]].append(row)
+        return [sorted(rows, key=lambda row: row["paragraph"]) for rows in found]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,6 +12,23 @@ NOTICES = {
     "cc-by-nc": "Pictures licensed under CC BY-NC 4.0.",
     "cc-by": "Pictures licensed under CC BY 4.0.",
 }
+WRAPPED = {
+    "gpl": """\
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+    "lgpl": """\
+// This library is free software; you can redistribute it and/or
+// modify it under the terms of the GNU Lesser General Public
+// License as published by the Free Software Foundation; either
+// version 2.1 of the License, or (at your option) any later version.""",
+    "bsd": """\
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:""",
+    "mit": "Permission is hereby\ngranted, free of\ncharge, to any\n\nperson obtaining\na copy of this\nsoftware and\nassociated\ndocumentation files",
+}
 OTHERS = ["He lost his driving license at MIT.", "The public waited for the general.", "Version 2 was released.", "!!!", ""]
 
 
@@ -34,6 +51,15 @@ def test_finds_the_family_of_unseen_notices_only(spark, model):
         assert all(n.paragraph == 1 for n in row.licences) or family == "all"
 
 
+def test_finds_notices_wrapped_over_lines_once(spark, model):
+    rows = [(f"bala the emo\n\n{text}\n\nbala", family) for family, text in WRAPPED.items()]
+    rows += [(f"{text[: len(text) // 3]}", None) for text in WRAPPED.values()]  # no notice goes on in the next text
+    rows += [(text[len(text) // 3 :][: len(text) // 3], None) for text in WRAPPED.values()]
+    found = find_licences(spark.createDataFrame(rows, "text string, family string").coalesce(1), model).collect()
+    for row in found:
+        assert [(n.family, n.paragraph) for n in row.licences] == ([(row.family, 2)] if row.family else [])
+
+
 def test_empty_tables(spark, model):
     empty = spark.createDataFrame([], "text string")
     assert find_licences(empty, model).count() == 0
