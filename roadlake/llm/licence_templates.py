@@ -61,3 +61,18 @@ TEMPLATES: dict[str, list[str]] = {
         "This software is proprietary and confidential and may not be distributed without written permission.",
     ],
 }
+
+# How a notice names its licence, in small letters with single spaces between words.
+NAMES: dict[str, str] = {
+    "apache-2.0": r"\bapache",
+    "mit": r"\bmit\b|\bexpat\b|free of charge to any person",
+    "bsd": r"\bbsd|redistribution and use in source",
+    "gpl": r"\bgpl|\bgnu general",
+    "lgpl": r"\blgpl|\bgnu (?:lesser|library) general",
+    "mpl-2.0": r"\bmpl|\bmozilla public",
+    "cc-by": r"\bcc by\b(?! n[cd]\b| sa\b)|\bcommons attribution\b(?! non| no | share)",
+    "cc-by-sa": r"\bcc by sa\b|\bcommons attribution share",
+    "cc-by-nc": r"\bcc by nc\b|\bcommons attribution non ?commercial",
+    "public-domain": r"\bpublic domain\b|\bcc0\b",
+    "proprietary": r"\bproprietary\b|\bunauthorized copying\b",
+}

@@ -4,7 +4,8 @@ A logistic regression over hashed word n-grams gives every paragraph a licence
 family or "unknown". It learns from varied licence notices and from ordinary
 paragraphs of the corpus; paragraphs held back from the fit then calibrate how
 sure it must be to prefer a family to "unknown". What it reports is confirmed
-by comparison with the family's known notices.
+by comparison with the family's known notices. A notice may offer several
+licences: besides the likeliest family, all that it names are compared.
 
 Every line is judged alone and joined with the lines after it, as far as a
 known notice could reach. Comment marks are no words, so they do not matter.
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlake.llm.licence_templates import TEMPLATES
+from roadlake.llm.licence_templates import NAMES, TEMPLATES
 from roadlake.llm.shards import hashed_sample
 from roadlake.llm.shingles import CHUNK_BYTES, U, mix, word_hashes
 
@@ -81,6 +82,15 @@ def similarity(own: set[tuple[str, ...]], family: str) -> float:
     return max(len(notice & own) / max(1, len(notice)) for notice in _notices(family))
 
 
+def named(text: str) -> list[str]:
+    """The families whose licences a text names."""
+    words = " ".join(_WORD.findall(text.lower()))
+    return [family for family, name in _NAMES.items() if name.search(words)]
+
+
+_NAMES = {family: re.compile(name) for family, name in NAMES.items()}
+
+
 def resembles_a_notice(text: str) -> bool:
     own = pairs(text)
     return any(similarity(own, family) >= CONFIRMED / 2 for family in TEMPLATES)
@@ -212,8 +222,8 @@ def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """Add ``licences`` to every row of ``documents``: the confirmed notices of its text, in order.
 
     A notice has its family, the calibrated probability, its similarity to a
-    known notice, and the number of its first paragraph (from 0; paragraphs end
-    with newlines). Null and empty texts have none. Other columns stay; one
+    known notice (as far as the fewest lines that confirm it hold one), and the
+    number of its first paragraph (from 0; paragraphs end with newlines). Null and empty texts have none. Other columns stay; one
     named ``licences`` is replaced.
     """
     kept = documents.drop("licences")
@@ -234,9 +244,9 @@ def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
         runs: dict[str, dict[int, tuple[int, float]]] = {name: {} for name in model.families}
         for passages in model.passages(words, line, owner[line]):
             for first, last, family, known in zip(*(a.tolist() for a in passages), strict=True):
-                name = model.families[family]
-                if not _holds_a_run(runs[name], first, last):
-                    if similarity(pairs(data[starts[first] : ends[last]].decode()), name) >= CONFIRMED:
+                text = data[starts[first] : ends[last]].decode()
+                for name in {model.families[family], *named(text)}:
+                    if not _holds_a_run(runs[name], first, last) and similarity(pairs(text), name) >= CONFIRMED:
                         runs[name][first] = last, known
         found: list[list[dict]] = [[] for _ in texts]
         for name, own in runs.items():

@@ -29,6 +29,13 @@ WRAPPED = {
 # are met:""",
     "mit": "Permission is hereby\ngranted, free of\ncharge, to any\n\nperson obtaining\na copy of this\nsoftware and\nassociated\ndocumentation files",
 }
+DUAL = {
+    "Licensed under the Apache License, Version 2.0 or the MIT license, at your option.": {"apache-2.0", "mit"},
+    "Licensed under the Apache License, Version 2.0\n// <LICENSE-APACHE> or the MIT license, at your option.": {"apache-2.0", "mit"},
+    "SPDX-License-Identifier: MPL-2.0 OR LGPL-2.1-only": {"mpl-2.0", "lgpl"},
+    "This library is licensed under the GNU Lesser General Public License, version 2.1.": {"lgpl"},
+    "Licensed under CC BY-SA 4.0.": {"cc-by-sa"},
+}
 OTHERS = ["He lost his driving license at MIT.", "The public waited for the general.", "Version 2 was released.", "!!!", ""]
 
 
@@ -60,6 +67,11 @@ def test_finds_notices_wrapped_over_lines_once(spark, model):
         assert [(n.family, n.paragraph) for n in row.licences] == ([(row.family, 2)] if row.family else [])
 
 
+def test_finds_every_licence_that_a_notice_offers(spark, model):
+    found = find_licences(spark.createDataFrame([(text,) for text in DUAL], "text string"), model).collect()
+    assert [sorted(n.family for n in row.licences) for row in found] == [sorted(families) for families in DUAL.values()]
+
+
 def test_empty_tables(spark, model):
     empty = spark.createDataFrame([], "text string")
     assert find_licences(empty, model).count() == 0
