@@ -120,7 +120,9 @@ def mix_sources(
     share = np.resize(np.array(weights), len(sizes))
     target = targets(sizes, share, GROWTH * sizes.sum())
     blocks = -(-sizes // BLOCK_WORDS)
-    slots = np.minimum(np.rint(target / BLOCK_WORDS).astype(np.int64), MOST_PASSES * blocks)
+    # By the source's mean block, as the last one is seldom full; so small sources get their share, too.
+    slots = np.rint(target * blocks / np.maximum(1, sizes)).astype(np.int64)
+    slots = np.clip(slots, (target > 0).astype(np.int64), MOST_PASSES * blocks)
     table = spark.createDataFrame(
         [(i, r.source, int(r["size"]), float(t)) for i, (r, t) in enumerate(zip(found, target, strict=True))],
         "source_no int, source string, source_size long, target double",

@@ -38,6 +38,13 @@ def test_mixture_meets_targets_and_repeats_evenly(spark):
     assert taken_words(*mix_sources(spark, documents.limit(0))).count() == 0
 
 
+def test_small_sources_beside_a_large_one_get_their_share(spark):
+    rows = [(n, "word " * n, f"s{n}") for n in (1, 16, 40, 65, 130, 20_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for row in taken_words(*mix_sources(spark, documents)).collect():
+        assert row.taken == pytest.approx(row.target, rel=0.01)
+
+
 def test_mixed_texts_hold_the_words_taken(spark):
     rows = [(i, "  ".join(f"w{i}.{j}" for j in range(i % 200)), "ab"[i % 3 == 0], "x") for i in range(400)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, row string")
