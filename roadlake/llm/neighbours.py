@@ -50,8 +50,10 @@ def decode(codes: np.ndarray) -> np.ndarray:
 
 
 def _codes(column: pa.ChunkedArray) -> np.ndarray:
+    """Codes as rows; shorter ones end with zeros, which leave distances between equally long ones as they are."""
     raw = column.to_pylist()
-    return np.frombuffer(b"".join(raw), np.uint8).reshape(len(raw), -1)
+    width = max(map(len, raw), default=0)
+    return np.frombuffer(b"".join(code.ljust(width, b"\0") for code in raw), np.uint8).reshape(len(raw), width)
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
