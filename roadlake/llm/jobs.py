@@ -21,7 +21,9 @@ from roadlake.llm import (
     token_counts,
     token_files,
     topk,
+    url_filters,
     warc,
+    whitening,
 )
 from roadlake.sources.tables import load
 from roadlake.workspace import new_folder
@@ -92,3 +94,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and piece tokens of every document, and whether it exceeds a 4,096-token context."""
     return token_counts.count_tokens(load(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to 32 leading components with unit variance, one row a component."""
+    whitened = whitening.whiten(spark, load(spark, folder, "embeddings"), components=32)
+    place = F.posexplode("whitened").alias("_place", "_value")
+    return whitened.select("*", place).select(
+        "vec_id",
+        (F.col("_place") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        F.col("_value").alias("whitened"),
+        F.col("explained")[F.col("_place")].alias("explained"),
+        "identity_error",
+    )
+
+
+URL_RULES = "values ('net/', 'block'), ('example.net/en/', 'allow'), ('example.com/de/', 'block'), ('org/fr/', 'allow')"
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    rules = spark.sql(f"select * from {URL_RULES} as rules(rule, verdict)")
+    return url_filters.judge_urls(spark, load(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
