@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 CUT = "\x00"
+OTHER_SPACES = [c for c in map(chr, range(0x110000)) if c.isspace() and c not in " \n"]
 
 
 class Memo(dict):
@@ -22,11 +23,13 @@ class Memo(dict):
 
 
 def single_spaced(text: str) -> list[str] | None:
-    """The text cut before each space and around each newline; None unless all its white space stands alone.
+    """The text cut before each space and around each newline; None unless these stand alone and no other white space does.
 
     A lone space or newline between other characters is a boundary for sure,
-    whatever the tokenizer makes of runs of white space.
+    whatever the tokenizer makes of tabs and of runs of white space.
     """
-    if text.count(" ") + text.count("\n") != len(text.split()) - 1 or CUT in text:
+    if CUT in text or any(map(text.__contains__, OTHER_SPACES)):
+        return None
+    if text.count(" ") + text.count("\n") != len(text.split()) - 1:
         return None
     return text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split(CUT)

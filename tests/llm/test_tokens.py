@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -6,9 +7,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from roadlake.llm.pieces import encode_pieces
+from roadlake.llm.pieces import PieceModel, encode_pieces
 from roadlake.llm.token_counts import count_tokens
-from roadlake.llm.token_files import TokenFile, read_token_files, write_token_files
+from roadlake.llm.token_files import TokenFile, encode, read_token_files, write_token_files
 
 TEXTS = [
     None, "", " ", "\n", "plain words, and more.", "a  b", "  a b ", "a\n\n b", "x▁y", "a \nb", "tab\tb  \t c",
@@ -39,6 +40,21 @@ def test_piece_ids_and_counts_equal_the_library(documents, tokenizers):
     assert count_tokens(documents.limit(0), model).count() == 0
 
 
+def test_any_white_space_gives_the_ids_of_the_libraries(tokenizers):
+    draw = random.Random(2)
+    spaces = [" "] * 12 + ["\n", "\t", "  ", "\n\n", "    ", "\r\n", "\u00a0", "\u3000", "\x85", ""]
+    words = ["a", "the", "word,", "x1", "naïve", "日本", "don't", ".", "=", "return"]
+    texts = ["".join(draw.choice(words) + draw.choice(spaces) for _ in range(draw.randint(1, 12))) for _ in range(3_000)]
+    texts += ["a\tb\td   c", "x\ty\tz\n\n\nw", "a\tb\tc\td\te     f", "a \t b\tc"]
+    model, file = os.path.join(tokenizers, "piece_bpe_32k.model"), os.path.join(tokenizers, "byte_bpe_50k.json")
+    pieces, library = SentencePieceProcessor(model_file=model), Tokenizer.from_file(file)
+    ids = [np.frombuffer(own, "<u4").tolist() for own in PieceModel(model).encode(texts)]
+    assert ids == [pieces.encode(text) for text in texts]
+    for text in texts:
+        own = np.frombuffer(encode(text, file), "<u4").tolist()
+        assert own == [*library.encode(text, add_special_tokens=False).ids, 0], repr(text)
+
+
 def test_token_files_round_trip(spark, documents, tokenizers, scratch):
     file = os.path.join(tokenizers, "byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
