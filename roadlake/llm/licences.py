@@ -13,6 +13,7 @@ known notice could reach. Comment marks are no words, so they do not matter.
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections.abc import Iterator
@@ -22,8 +23,6 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +34,8 @@ from roadlake.llm.shingles import CHUNK_BYTES, U, mix, word_hashes
 SLOTS = 1 << 15
 ORDERS = 3
 TRAINING_DOCUMENTS = 3_000
+TRAINING_PARAGRAPHS = 8_000
+PENALTY = 1e-4  # on the squares of the classifier's weights
 VARIANTS = 60  # altered copies of every known notice
 CONFIRMED = 0.6  # share of a notice's word pairs that a paragraph must hold
 FIELDS = "licences array<struct<family: string, probability: double, similarity: double, paragraph: int>>"
@@ -172,35 +173,93 @@ def _calibrate(margin: np.ndarray, known: np.ndarray) -> tuple[float, float]:
     return float(fit[0]), float(fit[1])
 
 
+def _gradient_steps(loss, start: np.ndarray, steps: int = 60, memory: int = 8) -> np.ndarray:
+    """Minimise a smooth convex ``loss`` (value and gradient) by L-BFGS steps with backtracking."""
+    x, history = start, []
+    value, slope = loss(x)
+    for _ in range(steps):
+        way, parts = slope.copy(), []
+        for moved, bent in reversed(history):
+            part = (moved @ way) / (moved @ bent)
+            parts.append(part)
+            way -= part * bent
+        if history:
+            moved, bent = history[-1]
+            way *= (moved @ bent) / (bent @ bent)
+        for (moved, bent), part in zip(history, reversed(parts), strict=True):
+            way += (part - (bent @ way) / (moved @ bent)) * moved
+        length, gain = 1.0, slope @ way
+        while length > 1e-6:
+            new_value, new_slope = loss(x - length * way)
+            if new_value <= value - 1e-4 * length * gain:
+                break
+            length /= 2
+        else:
+            break
+        moved, bent = -length * way, new_slope - slope
+        if moved @ bent > 0:
+            history = [*history[1 - memory :], (moved, bent)]
+        done = value - new_value < 1e-7 * value
+        x, value, slope = x + moved, new_value, new_slope
+        if done:
+            break
+    return x
+
+
+def fit_classifier(examples: list[tuple[int, str]]) -> LicenceModel:
+    """Multinomial logistic regression on (label, paragraph); every fifth one is held back and calibrates it."""
+    classes, labels, rows, slots, values = len(TEMPLATES) + 1, [], [], [], []
+    for row, (label, text) in enumerate(examples):
+        own = np.concatenate(ngram_slots(*plain_words(text.encode(), np.zeros(1, np.int64))))
+        found, counts = np.unique(own[own < SLOTS], return_counts=True)
+        labels.append(label)
+        rows.append(np.full(len(found), row))
+        slots.append(found)
+        values.append(counts / np.sqrt(max(1, counts.sum())))
+    row, slot, value, label = np.concatenate(rows), np.concatenate(slots), np.concatenate(values), np.array(labels)
+    n, held = len(label), np.arange(len(label)) % 5 == 0
+    truth = np.eye(classes)[label]
+
+    def scores(weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(row, w[slot] * value, n) for w in weights], axis=1) + offsets
+
+    def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, offsets = x[classes:].reshape(classes, SLOTS), x[:classes]
+        found = scores(weights, offsets)
+        found -= found.max(axis=1, keepdims=True)
+        likely = np.exp(found)
+        total = likely.sum(axis=1, keepdims=True)
+        missed = np.where(held[:, None], 0, likely / total - truth) / (~held).sum()
+        bent = np.stack([np.bincount(slot, m[row] * value, SLOTS) for m in missed.T]) + PENALTY * weights
+        surprise = (np.log(total[:, 0]) - found[np.arange(n), label])[~held].mean()
+        return surprise + PENALTY / 2 * (weights**2).sum(), np.concatenate([missed.sum(axis=0), bent.ravel()])
+
+    x = _gradient_steps(loss, np.zeros(classes * (SLOTS + 1)))
+    weights, offsets = x[classes:].reshape(classes, SLOTS), x[:classes]
+    seen = scores(weights, offsets)[held]
+    curve = _calibrate(seen[:, :-1].max(axis=1) - seen[:, -1], label[held] < len(TEMPLATES))
+    return LicenceModel(list(TEMPLATES), weights.T.astype(np.float32), offsets, *curve)
+
+
 def train(documents: DataFrame) -> LicenceModel:
-    """Fit the classifier; about ``TRAINING_DOCUMENTS`` texts of ``documents`` show what ordinary paragraphs are.
+    """Fit the classifier; about ``TRAINING_PARAGRAPHS`` paragraphs of ``documents`` show what ordinary ones are.
 
-    Paragraphs of the corpus that resemble a known notice are left out of the
-    fit. An empty corpus gives a classifier that knows only the notices.
+    They are drawn from all paragraphs of about ``TRAINING_DOCUMENTS`` whole
+    texts, a repeated one once. Those that resemble a known notice are left out
+    of the fit, which one executor task does. An empty corpus gives a classifier
+    that knows only the notices.
     """
-    spark = documents.sparkSession
     texts = documents.select("text").where("text is not null")
-    lines = hashed_sample(texts, "text", TRAINING_DOCUMENTS).select(F.explode(F.slice(F.split("text", "\n"), 1, 5)).alias("line"))
-    lines = lines.where(F.length(F.trim("line")) > 0).select(F.substring("line", 1, 2_000).alias("line"))
-    ordinary = sorted(r.line for r in lines.collect())
-    ordinary = [line for line in ordinary if not resembles_a_notice(line)]
-    rows, features = _examples(ordinary), []
-    for label, text in rows:
-        words, owner = plain_words(text.encode(), np.zeros(1, np.int64))
-        slots = np.concatenate(ngram_slots(words, owner))
-        slots = slots[slots < SLOTS]
-        found, counts = np.unique(slots, return_counts=True)
-        features.append((float(label), found, counts / np.sqrt(max(1, len(slots)))))
-    held = [i % 5 == 0 for i in range(len(rows))]
-    fitted = [(y, Vectors.sparse(SLOTS, i, v)) for (y, i, v), out in zip(features, held, strict=True) if not out]
-    table = spark.createDataFrame(fitted, ["label", "features"]).coalesce(2)
-    fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, standardization=False).fit(table)
-    model = LicenceModel(list(TEMPLATES), fit.coefficientMatrix.toArray().T.astype(np.float32), fit.interceptVector.toArray(), 1.0, 0.0)
-    scores = [model.weights[i].T @ v + model.offsets for (_, i, v), out in zip(features, held, strict=True) if out]
-    margin = np.array([s[:-1].max() - s[-1] for s in scores])
-    known = np.array([y < len(TEMPLATES) for (y, _, _), out in zip(features, held, strict=True) if out])
-    model.slope, model.shift = _calibrate(margin, known)
-    return model
+    lines = hashed_sample(texts, "text", TRAINING_DOCUMENTS).select(F.explode(F.split("text", "\n")).alias("line"))
+    chosen = hashed_sample(lines.where(F.length(F.trim("line")) > 0).distinct(), "line", TRAINING_PARAGRAPHS)
+    none = documents.sparkSession.range(1).select(F.lit(None).cast("string").alias("line"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ordinary = sorted(line for batch in batches for line in batch["line"].to_pylist() if line is not None)
+        model = fit_classifier(_examples([line for line in ordinary if not resembles_a_notice(line)]))
+        yield pa.record_batch([pa.array([pickle.dumps(model)])], names=["model"])
+
+    return pickle.loads(chosen.union(none).repartition(1).mapInArrow(fit, "model binary").first().model)
 
 
 def _holds_a_run(runs: dict[int, tuple[int, float]], first: int, last: int) -> bool:
