@@ -1,13 +1,27 @@
-"""Streaming through sorted partitions in tables that never cut a group."""
+"""Streaming through partitions: tables that never cut a group, and tasks that leave no memory behind."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
+def tidy(function: Callable) -> Callable:
+    """A ``mapInArrow`` function that gives spare memory back when its task ends, as the worker lives on for others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 200_000) -> Iterator[pa.Table]:
     """Join batches sorted by ``key`` into tables of about ``rows`` rows that hold every key's rows together."""
     held: list[pa.RecordBatch] = []

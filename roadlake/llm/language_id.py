@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlake.llm.grouped import tidy
 from roadlake.llm.shingles import U, mix
 
 UNKNOWN = "und"
@@ -77,7 +78,7 @@ class Words:
             earlier = np.where(place >= back, folded[np.maximum(letters - back, 0)], 0)
             hashed = hashed * U(0x100000001B3) + earlier
             if back + 1 in ORDERS:
-                slots.append((mix(hashed + U(back)) >> U(47)).astype(np.int64))
+                slots.append((mix(hashed + U(back)) >> U(47)).astype(np.int32))
         edges = np.cumsum([len(t) + 1 for t in texts])
         owner = np.searchsorted(edges, start, side="right")
         return cls(owner, start, end, scripts[points[start]] if len(start) else start, letters, slots)
@@ -158,12 +159,11 @@ def viterbi(scores: np.ndarray, owner: np.ndarray, penalty: float) -> np.ndarray
 
 def label_words(words: Words, model: LanguageModel, penalty: float) -> np.ndarray:
     """Language number of every word."""
-    ends = np.cumsum(words.end - words.start)
-    sums = np.zeros((len(words.letters) + 1, len(model.languages)))
-    for slots in words.slots:
-        sums[1:] += model.scores[slots]
-    np.cumsum(sums, axis=0, out=sums)
-    scores = sums[ends] - sums[ends - (words.end - words.start)]
+    if not len(words.start):
+        return np.empty(0, np.int64)
+    lengths = words.end - words.start
+    first = np.cumsum(lengths) - lengths
+    scores = sum(np.add.reduceat(model.scores.take(slots, axis=0), first, axis=0) for slots in words.slots)
     allowed = model.scripts[words.script]
     scores = np.where(allowed | ~allowed.any(axis=1, keepdims=True), scores, -1e6)
     return viterbi(scores - scores.max(axis=1, keepdims=True), words.owner, penalty)
@@ -221,4 +221,4 @@ def identify(documents: DataFrame, model: LanguageModel, penalty: float = SWITCH
                     found = label(pc.fill_null(part["text"], "").to_pylist())
                     yield pa.record_batch([*part.columns, *found], names=names)
 
-    return kept.mapInArrow(predict, schema)
+    return kept.mapInArrow(tidy(predict), schema)

@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.components import connected_components
-from roadlake.llm.grouped import first_rows, whole_groups
+from roadlake.llm.grouped import first_rows, tidy, whole_groups
 from roadlake.llm.shingles import U, mix, shingle_sets
 from roadlake.llm.signature_tree import bitmap, similar_candidates, similar_pairs
 from roadlake.workspace import new_folder
 
 SLOTS = 1 << 17  # counters of shingle frequency, whatever the number of shingles
-SLICE_POSTINGS = 2_000_000
+SLICE_POSTINGS = 500_000
 BLOCK_SETS = 50_000
 MARKS = 1 << 27  # most bits of the table of documents to look at again
 EARLY = np.uint32(1 << 31)  # flag on a posting's size, see ``rare_postings``
@@ -62,7 +62,7 @@ def summarise(documents: DataFrame) -> DataFrame:
         nothing = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary())]
         yield pa.record_batch([*nothing, pa.array([counts.tobytes()], pa.binary())], names=names)
 
-    return documents.select("doc_id", "text").mapInArrow(summary, SUMMARY)
+    return documents.select("doc_id", "text").mapInArrow(tidy(summary), SUMMARY)
 
 
 def slot_counts(summary: DataFrame) -> np.ndarray:
@@ -123,7 +123,7 @@ def rare_postings(documents: DataFrame, counts: np.ndarray, slices: int) -> Data
                 [pa.array(found, pa.int32()), pa.array(blobs, pa.binary())], names=["slice", "postings"]
             )
 
-    return documents.select("text").mapInArrow(pack, "slice int, postings binary")
+    return documents.select("text").mapInArrow(tidy(pack), "slice int, postings binary")
 
 
 def shared_blocks(postings: DataFrame, slices: int) -> DataFrame:
@@ -155,7 +155,7 @@ def shared_blocks(postings: DataFrame, slices: int) -> DataFrame:
         )
 
     spread = postings.repartitionById(slices, F.col("slice"))
-    return spread.mapInArrow(share, "block long, set_id long, size long")
+    return spread.mapInArrow(tidy(share), "block long, set_id long, size long")
 
 
 def search_blocks(members: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def search_blocks(members: DataFrame) -> DataFrame:
             yield pa.record_batch([found[:, 0].copy(), found[:, 1].copy()], names=["a", "b"])
 
     ordered = members.repartition("block").sortWithinPartitions("block", "size", "set_id")
-    return ordered.mapInArrow(search, "a long, b long").distinct()
+    return ordered.mapInArrow(tidy(search), "a long, b long").distinct()
 
 
 def marks(ids: DataFrame, column: str) -> np.ndarray:
@@ -231,10 +231,10 @@ def family_links(documents: DataFrame, sets: DataFrame, families: DataFrame) ->
     dealt = wanted.join(tiles, "component").select("set_id", "doc_id", "component", own.alias("own"), "tiles")
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     cell = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
-    shingles = documents.select("doc_id", "text").mapInArrow(full, "doc_id long, set_id long, shingles binary")
+    shingles = documents.select("doc_id", "text").mapInArrow(tidy(full), "doc_id long, set_id long, shingles binary")
     cells = shingles.join(dealt.select("set_id", "doc_id", cell.alias("cell")), ["doc_id", "set_id"])
     cells = cells.select("cell", "set_id", "shingles").repartition("cell").sortWithinPartitions("cell")
-    return cells.mapInArrow(link, "a long, b long").distinct()
+    return cells.mapInArrow(tidy(link), "a long, b long").distinct()
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from roadlake.llm.grouped import tidy
 from roadlake.llm.words import Memo, single_spaced
 
 MARK = "▁"  # stands for a space in the model's pieces
@@ -146,4 +147,4 @@ def encode_pieces(documents: DataFrame, model_file: str, decode: bool = True) ->
                     added.append(pa.array(map(model.decode, encoded), pa.string()))
                 yield pa.record_batch([*part.columns, *added], names=names)
 
-    return kept.mapInArrow(encode, schema)
+    return kept.mapInArrow(tidy(encode), schema)
