@@ -35,16 +35,28 @@ def zone_aggregate(readings: DataFrame) -> DataFrame:
     )
 
 
+PLACE = ("zone", "road_id", "road_type")
+MEASURES = ("vehicle_count", "occupancy_rate", "average_speed")
+
+
 def place_sums(readings: DataFrame) -> DataFrame:
-    """Sums and counts per (zone, road_id, road_type), from which zone and road means follow."""
-    measures = ("vehicle_count", "occupancy_rate", "average_speed")
-    return readings.groupBy("zone", "road_id", "road_type").agg(
+    """Sums and counts per (zone, road_id, road_type), from which zone and road means follow.
+
+    Vehicle counts add up as doubles, as in a mean: a sensor may send any whole number.
+    """
+    return readings.groupBy(*PLACE).agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.sum(m).alias(m) for m in measures],
-        *[F.count(m).alias(f"{m}_n") for m in measures],
+        *[F.sum(F.col(m).cast("double")).alias(m) for m in MEASURES],
+        *[F.count(m).alias(f"{m}_n") for m in MEASURES],
     )
 
 
+def added_place_sums(sums: DataFrame) -> DataFrame:
+    """Several results of :func:`place_sums` in one table, added up."""
+    numbers = ["rows", *MEASURES, *[f"{m}_n" for m in MEASURES]]
+    return sums.groupBy(*PLACE).agg(*[F.sum(n).alias(n) for n in numbers])
+
+
 def _mean(measure: str) -> F.Column:
     return F.sum(measure) / F.nullif(F.sum(f"{measure}_n"), F.lit(0))
 

@@ -68,8 +68,8 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def raw_lake_line(decoded: DataFrame) -> DataFrame:
-    """Raw-lake form of accepted messages: (date, zone, line).
+def raw_lake_line(decoded: DataFrame, *keep: str) -> DataFrame:
+    """Raw-lake form of accepted messages: (date, zone, line), and the columns to ``keep``.
 
     date is the calendar date of the event's wall clock as yyyy-MM-dd text
     (the directory value; readers declare it DATE), zone the payload zone in
@@ -79,6 +79,7 @@ def raw_lake_line(decoded: DataFrame) -> DataFrame:
         F.date_format("event_ts", "yyyy-MM-dd").alias("date"),
         decode.zone_directory(F.col("zone")).alias("zone"),
         F.regexp_replace("text", "[\\r\\n]", " ").alias("line"),
+        *keep,
     )
 
 

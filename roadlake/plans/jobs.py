@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from roadlake.operators import aggregates as A
 from roadlake.operators import kpis as K
+from roadlake.operators import lake_maintenance as M
 from roadlake.operators import readings as R
 from roadlake.operators import snapshots as S
 from roadlake.sources import stores
@@ -37,28 +38,26 @@ def raw_to_processed(lines: DataFrame, processed_root: str, run_ts: dt.datetime)
     The lake is read once, into sums per zone and road that are small enough to
     keep; all three tables follow from them.
     """
-    fields = ("road_id", "road_type", "vehicle_count", "average_speed", "occupancy_rate")
-    sums = A.place_sums(R.raw_zone_readings(lines, fields)).persist()
+    sums = A.place_sums(R.raw_zone_readings(lines, M.SUM_FIELDS)).persist()
     try:
-        zones = A.zone_aggregate_of(sums)
-        traffic = zones.select("zone", "avg_vehicle_count", "avg_occupancy_rate")
-        congestion = zones.select(
-            "zone",
-            F.col("avg_occupancy_rate").alias("global_congestion_rate"),
-            "measurements_count",
-            "status",
-        )
-        speed = A.speed_by_road_of(sums)
-        for name, df in (
-            ("traffic_by_zone", traffic),
-            ("congestion_alerts", congestion),
-            ("speed_by_road", speed),
-        ):
-            stores.write_run(df, f"{processed_root}/{name}", run_ts)
+        write_processed(sums, processed_root, run_ts)
     finally:
         sums.unpersist()
 
 
+def write_processed(sums: DataFrame, processed_root: str, run_ts: dt.datetime) -> None:
+    """Write the three processed tables of one run from sums per zone and road."""
+    zones = A.zone_aggregate_of(sums)
+    rate = F.col("avg_occupancy_rate").alias("global_congestion_rate")
+    tables = {
+        "traffic_by_zone": zones.select("zone", "avg_vehicle_count", "avg_occupancy_rate"),
+        "congestion_alerts": zones.select("zone", rate, "measurements_count", "status"),
+        "speed_by_road": A.speed_by_road_of(sums),
+    }
+    for name, df in tables.items():
+        stores.write_run(df, f"{processed_root}/{name}", run_ts)
+
+
 def processed_zone_rows(spark: SparkSession, processed_root: str, run_id: int | None = None) -> DataFrame:
     """Processed zone rows (traffic and congestion side by side) of one or all runs."""
     traffic = stores.read_processed(spark, processed_root, "traffic_by_zone")

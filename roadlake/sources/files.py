@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fail if it exists, so that of two writers only one succeeds."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers ``n`` of the ``v=n`` folders under ``root`` whose write completed.
 

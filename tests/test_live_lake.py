@@ -6,11 +6,13 @@ from collections import Counter
 
 import pytest
 
+from roadlake.operators import aggregates as A
 from roadlake.operators import lake_maintenance as M
 from roadlake.plans import jobs, lakejobs, streams
-from roadlake.sources import serving, stores
+from roadlake.sources import files, lake, serving, stores
 from roadlake.sources.topic import message_stream
 from roadlake.streaming import aggregations as G
+from roadlake.streaming import ingest
 from tests.conftest import data_dir
 
 START = dt.datetime(2026, 3, 2, 8, 0)
@@ -76,19 +78,86 @@ def test_dedup_keeps_unique_messages_that_arrive_late(spark, scratch):
     assert sorted(r.kafka_offset for r in rows) == [1, 2, 3, 4, 6]
 
 
+def land_lines(spark, root, number, rows):
+    frame = spark.createDataFrame(rows, "date string, zone string, line string")
+    assert lake.append(spark, root, "landed", number, frame, lines_per_file=2)
+    return Counter((zone, line) for _, zone, line in rows)
+
+
+def lines_of(frame):
+    return Counter((r.zone, r.line) for r in frame.collect())
+
+
 def test_compaction_of_a_lake_that_grows(spark, scratch):
     root, expected = f"{scratch}/lake", Counter()
     for step in range(3):
         rows = [("2026-03-02", zone, f'{{"n": {step}{i}}}') for i in range(5) for zone in ("A", None)] * 2
-        spark.createDataFrame(rows, "date string, zone string, line string").write.mode("append").partitionBy(
-            "date", "zone"
-        ).text(root)
-        expected.update((zone, line) for _, zone, line in rows)
-        assert Counter((r.zone, r.line) for r in M.read_lake(spark, root).collect()) == expected
-        found = lakejobs.compact_lake(spark, root)
-        assert Counter((r.zone, r.line) for r in found.collect()) == expected
-    lakejobs.compact_lake(spark, root)
-    assert Counter((r.zone, r.line) for r in M.read_lake(spark, root).collect()) == expected
+        expected += land_lines(spark, root, step, rows)
+        assert lines_of(M.read_lake(spark, root)) == expected
+        assert lines_of(lakejobs.compact_lake(spark, root)) == expected
+    assert M.compact(spark, root) == 3
+    assert lines_of(M.read_lake(spark, root)) == expected
+
+
+def test_compaction_rewrites_only_folders_with_new_lines(spark, scratch):
+    root = f"{scratch}/lake"
+    expected = land_lines(spark, root, 0, [(f"2026-03-0{d}", zone, f"{d}{i}") for d in (1, 2) for zone in ("A", "B") for i in range(9)])
+    M.compact(spark, root)
+    open_reader = M.read_lake(spark, root)
+    expected += land_lines(spark, root, 1, [("2026-03-02", "B", "new")])
+    assert M.compact(spark, root) == 2
+    assert files.list_names(spark, f"{root}/compacted/version=2/date=2026-03-01") == []
+    assert files.list_names(spark, f"{root}/compacted/version=2/date=2026-03-02") == ["zone=B"]
+    assert lines_of(M.read_lake(spark, root)) == expected
+    assert lines_of(open_reader) == expected - Counter([("B", "new")])
+
+
+def test_a_batch_shows_once_it_is_committed(spark, scratch, monkeypatch):
+    root, messages = f"{scratch}/lake", [message(i, i, i, "A B") for i in range(4)] + [(0, 9, START, b"junk")]
+    land(spark, messages, f"{scratch}/topic")
+
+    def run():
+        ingest.run_until_caught_up(message_stream(spark, f"{scratch}/topic"), ingest.IngestPaths(root, f"{scratch}/checkpoint"))
+
+    with monkeypatch.context() as stopped:  # between the lines and their commit
+        stopped.setattr(files, "create", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            run()
+    assert lake.read_lines(spark, root).count() == 0
+    run()
+    run()
+    assert lines_of(lake.read_lines(spark, root)) == Counter(("A_B", value.decode()) for *_, value in messages[:4])
+    assert lake.read_part(spark, root, ingest.REJECTS, ingest.REJECT_SCHEMA).first().reason == "not_json"
+    assert [tuple(r)[1:] for r in lake.read_part(spark, root, ingest.ARRIVALS, ingest.ARRIVAL_SCHEMA).collect()] == [("A_B", 4, 0)]
+
+
+def test_running_sums_read_only_new_batches(spark, scratch):
+    root, sums = f"{scratch}/lake", f"{scratch}/sums"
+    reading = lambda count, zone: ("2026-03-02", zone, json.dumps({"road_id": "R", "vehicle_count": count, "occupancy_rate": 50}))
+    zones = lambda: {r.zone: (r.avg_vehicle_count, r.measurements_count) for r in
+                     A.zone_aggregate_of(M.running_place_sums(spark, root, sums)).collect()}
+    assert zones() == {}
+    land_lines(spark, root, 0, [reading(2, "A"), reading(4, None), reading(6, None)])
+    assert zones() == {"A": (2, 1), None: (5, 2)}
+    first_batch = f"{root}/lines/writer=landed/batch=0"
+    spark.createDataFrame([("spoilt",)], "value string").write.mode("overwrite").text(first_batch)  # shows if it is read again
+    biggest = 2**63 - 1
+    land_lines(spark, root, 1, [reading(8, "A"), reading(biggest, "C"), reading(biggest, "C")])
+    for _ in range(2):
+        assert zones() == {"A": (5, 2), None: (5, 2), "C": (float(biggest), 2)}
+
+
+def test_repair_adds_what_is_missing_once(spark, scratch):
+    root = f"{scratch}/lake"
+    rows = [message(1, 0, 0), message(2, 1, 1), message(3, 2, 2, "B C"), (0, 4, START, None)]
+    topic = spark.createDataFrame([*rows, *rows[:2], rows[0]], MESSAGE)
+    text = [value.decode() for *_, value in rows[:3]]
+    expected = land_lines(spark, root, 0, [("2026-03-02", "A", text[0]), ("2026-03-02", "A", "other")])
+    M.compact(spark, root)
+    added = M.repair_lake(spark, topic, root)
+    assert {(r.zone, r.line): r.copies for r in added.collect()} == {("A", text[0]): 2, ("A", text[1]): 2, ("B_C", text[2]): 1}
+    assert lines_of(M.read_lake(spark, root)) == expected + Counter({("A", text[0]): 2, ("A", text[1]): 2, ("B_C", text[2]): 1})
+    assert M.repair_lake(spark, topic, root).count() == 0
 
 
 def test_refresh_passes_ingest_once_and_retries_replace(spark, scratch):
