@@ -42,16 +42,6 @@ def rows_of_complete_runs(*snapshots: DataFrame) -> list[DataFrame]:
     return [table.join(runs, "run_id", "left_semi").distinct() for table in snapshots]
 
 
-def rows_of_run(snapshots: DataFrame, run: DataFrame) -> DataFrame:
-    """Distinct rows of ``snapshots`` that belong to the single run in ``run``.
-
-    ``run`` is a one-row frame (latest_complete_run); the semi join on it is
-    broadcast, and exactly repeated rows (retried appends) count once.
-    """
-    chosen = F.broadcast(run.select(F.col("run_id").alias("_run")))
-    return snapshots.join(chosen, F.col("run_id") == F.col("_run"), "left_semi").distinct()
-
-
 SNAPSHOT_KEYS = {
     "zone_traffic_runs": "zone",
     "zone_congestion_runs": "zone",

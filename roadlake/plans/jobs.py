@@ -56,6 +56,7 @@ def write_processed(sums: DataFrame, processed_root: str, run_ts: dt.datetime) -
     }
     for name, df in tables.items():
         stores.write_run(df, f"{processed_root}/{name}", run_ts)
+    stores.complete_run(sums.sparkSession, processed_root, stores.run_id_of(run_ts))
 
 
 def processed_zone_rows(spark: SparkSession, processed_root: str, run_id: int | None = None) -> DataFrame:
@@ -63,8 +64,7 @@ def processed_zone_rows(spark: SparkSession, processed_root: str, run_id: int |
     traffic = stores.read_processed(spark, processed_root, "traffic_by_zone")
     congestion = stores.read_processed(spark, processed_root, "congestion_alerts")
     if run_id is not None:
-        traffic = traffic.filter(F.col("run_id") == run_id)
-        congestion = congestion.filter(F.col("run_id") == run_id)
+        traffic, congestion = stores.rows_of_run(traffic, run_id), stores.rows_of_run(congestion, run_id)
     t = traffic.alias("t")
     c = congestion.alias("c")
     joined = t.join(
@@ -85,13 +85,13 @@ def processed_zone_rows(spark: SparkSession, processed_root: str, run_id: int |
 def latest_run_inputs(
     zone_traffic: DataFrame, zone_congestion: DataFrame, road_speed: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Distinct rows of the newest run common to the three snapshot tables."""
-    run = S.latest_complete_run(zone_traffic, zone_congestion, road_speed)
-    return (
-        S.rows_of_run(zone_traffic, run),
-        S.rows_of_run(zone_congestion, run),
-        S.rows_of_run(road_speed, run),
-    )
+    """Distinct rows of the newest run common to the three snapshot tables.
+
+    The run is looked up once, so each table is read with a plain filter on it.
+    """
+    run = S.latest_complete_run(zone_traffic, zone_congestion, road_speed).first()
+    chosen = F.col("run_id") == F.lit(run.run_id if run else None)
+    return tuple(table.where(chosen).distinct() for table in (zone_traffic, zone_congestion, road_speed))
 
 
 def analytics_tables(
@@ -126,6 +126,7 @@ def write_analytics(tables: dict[str, DataFrame], analytics_root: str, run_ts: d
     for name, df in tables.items():
         stamped = df.withColumn("processed_date", stores.instant(run_ts))
         stores.write_run(stamped, f"{analytics_root}/{name}", run_ts, ANALYTICS_LAYOUT[name])
+    stores.complete_run(df.sparkSession, analytics_root, stores.run_id_of(run_ts))
 
 
 ANALYTICS_SCHEMAS = {
@@ -140,7 +141,7 @@ def read_analytics(spark: SparkSession, analytics_root: str, table: str, run_id:
     """An analytics table with its declared schema and column order."""
     schema = T.StructType.fromDDL(ANALYTICS_SCHEMAS[table])
     df = stores.read_table(spark, f"{analytics_root}/{table}", schema)
-    return df if run_id is None else df.filter(F.col("run_id") == run_id)
+    return df if run_id is None else stores.rows_of_run(df, run_id)
 
 
 def processed_to_analytics(
@@ -183,6 +184,9 @@ def backfill_analytics(
         stamped = df.withColumn("processed_date", stores.instant(run_ts)).repartition("run_id")
         writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*stamps, *ANALYTICS_LAYOUT[name]).parquet(f"{analytics_root}/{name}")
+    newest = S.latest_complete_run(zone_traffic, zone_congestion, road_speed).first()
+    if newest:
+        stores.complete_run(traffic.sparkSession, analytics_root, newest.run_id)
 
 
 SERVING_COLUMNS = {
@@ -215,7 +219,7 @@ def analytics_to_serving(
     from roadlake.sources import serving
 
     if run_id is None:
-        run_id = read_analytics(spark, analytics_root, "mobility_summary").agg(F.max("run_id")).first()[0]
+        run_id = stores.latest_run(spark, analytics_root)
     for name in SERVING_COLUMNS:
         rows = serving_table(read_analytics(spark, analytics_root, name, run_id), name, export_ts)
         serving.replace_table(rows, url, name, properties)

@@ -239,14 +239,6 @@ def raw_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return Q.raw_field_inventory(I.raw_lines(spark, folder))
 
 
-def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Lake readings as unkeyed JSON messages, ready to replay onto the topic."""
-    from roadlake.sources.topic import reading_message
-
-    readings = I.lake_readings(spark, folder).filter(F.col("event_ts").isNotNull())
-    return readings.select(reading_message(readings).alias("value"))
-
-
 # ---- registry -------------------------------------------------------------------
 
 def road_zone_placements(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,10 +28,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def create(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it exists, so that of two writers only one succeeds."""
+def create(spark: SparkSession, path: str, replace: bool = False) -> None:
+    """Create an empty file; unless it may ``replace`` one, fail if it exists, so that only one of two writers succeeds."""
     fs, p = _fs(spark, path)
-    fs.create(p, False).close()
+    fs.create(p, replace).close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    fs, p = _fs(spark, source)
+    if fs.exists(_fs(spark, target)[1]) or not fs.rename(p, _fs(spark, target)[1]):
+        raise FileExistsError(target)
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:

@@ -185,6 +185,19 @@ def test_a_retry_drops_zones_that_vanished(spark, scratch):
         assert sorted(r.zone for r in spark.read.parquet(f"{scratch}/t").collect()) == zones
 
 
+def test_the_latest_complete_run_is_read_from_its_own_folder(spark, scratch):
+    reading = spark.createDataFrame([(START.date(), "A", "f", '{"road_id": "R"}')], "date date, zone string, file_name string, line string")
+    assert stores.latest_run(spark, scratch) is None
+    for minute in (0, 10):
+        jobs.raw_to_processed(reading, scratch, START + dt.timedelta(minutes=minute))
+    stores.write_run(spark.range(1), f"{scratch}/traffic_by_zone", START + dt.timedelta(minutes=20))  # stopped after one table
+    assert stores.latest_run(spark, scratch) == 20260302081000
+    rows = stores.rows_of_run(stores.read_processed(spark, scratch, "congestion_alerts"), 20260302081000)
+    assert [r.zone for r in rows.collect()] == ["A"]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "run_id" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+
+
 def test_an_empty_served_table_fails_the_run():
     with pytest.raises(RuntimeError):
         jobs.require_rows(0, "mobility_summary")

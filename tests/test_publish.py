@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlake.operators import readings as R
-from roadlake.plans import inputs, reports
+from roadlake.plans import inputs, streams
+from roadlake.sources import files
+from roadlake.sources.topic import publish_to_files, read_messages
 from tests.conftest import data_dir
 
 FIELDS = ("sensor_id", "road_id", "road_type", "vehicle_count", "average_speed", "occupancy_rate", "event_time")
@@ -13,7 +16,7 @@ FIELDS = ("sensor_id", "road_id", "road_type", "vehicle_count", "average_speed",
 
 def test_publish_round_trip(spark):
     folder = data_dir("sf0.001")
-    published = reports.publish_readings(spark, folder)
+    published = streams.publish_readings(spark, folder)
     messages = published.select(
         F.lit(0).alias("kafka_partition"),
         F.monotonically_increasing_id().alias("kafka_offset"),
@@ -24,3 +27,35 @@ def test_publish_round_trip(spark):
     lake = inputs.lake_readings(spark, folder).filter(F.col("event_ts").isNotNull()).select(*FIELDS, "zone", "event_ts")
     assert decoded.exceptAll(lake).count() == 0
     assert lake.exceptAll(decoded).count() == 0
+
+
+def test_replayed_lake_keeps_its_readings(spark):
+    folder = data_dir("sf0.001")
+    moved = streams.replay_lake_through_topic(spark, folder)
+    old = inputs.lake_readings(spark, folder).where("event_ts is not null and zone is not null and trim(zone) != ''")
+    fields = (*FIELDS, "event_ts")
+    expected = old.select(F.to_date("event_ts").alias("date"), F.replace("zone", F.lit(" "), F.lit("_")).alias("zone"), *fields)
+    moved = moved.select("date", "zone", *fields)
+    assert moved.count() == expected.count() > 0
+    assert moved.exceptAll(expected).count() == 0
+
+
+def test_offsets_have_no_gaps_and_a_retry_adds_none(spark, scratch, monkeypatch):
+    readings = inputs.lake_readings(spark, data_dir("sf0.001")).limit(500).repartition(7)
+    topic, at = f"{scratch}/topic", dt.datetime(2026, 4, 1)
+
+    def offsets():
+        found = {}
+        for row in read_messages(spark, topic).select("kafka_partition", "kafka_offset").collect():
+            found.setdefault(row.kafka_partition, []).append(row.kafka_offset)
+        assert all(sorted(own) == list(range(len(own))) for own in found.values())
+        return sum(map(len, found.values())), len(found)
+
+    assert publish_to_files(spark, readings, topic, "a", at) and offsets() == (500, 3)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(files, "rename", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            publish_to_files(spark, readings, topic, "b", at)
+    assert offsets() == (500, 3)
+    assert publish_to_files(spark, readings, topic, "b", at) and not publish_to_files(spark, readings, topic, "b", at)
+    assert offsets() == (1000, 3)
