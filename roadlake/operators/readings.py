@@ -209,6 +209,44 @@ def duplicate_readings(accepted: DataFrame) -> DataFrame:
 MISSING_SENSOR = "missing_sensor"
 
 
+READING_COLUMNS = (
+    "sensor_id", "event_ts", "date", "zone", "road_id", "road_type", "vehicle_count", "average_speed", "occupancy_rate"
+)
+
+
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Typed readings of raw lake lines with ``line`` and, for those refused, the first ``reason`` that applies."""
+    reason = (
+        F.when(~F.col("_is_object"), NOT_JSON)
+        .when(F.col("sensor_id").isNull(), MISSING_SENSOR)
+        .when(F.col("zone").isNull() | decode.is_blank(F.replace("zone", F.lit("_"), F.lit(" "))), MISSING_ZONE)
+        .when(F.col("event_ts").isNull(), BAD_EVENT_TIME)
+    )
+    return raw_zone_readings(lines, keep=("line", "_is_object")).withColumn("reason", reason).drop("_is_object")
+
+
+def refused_lines(judged: DataFrame) -> DataFrame:
+    return judged.where("reason is not null").select("date", "zone", "file_name", "line", "reason")
+
+
+def first_readings(kept: DataFrame, *order: str) -> DataFrame:
+    """Per sensor and event time the reading that comes first by ``order``, with its file."""
+    measures = ("road_id", "road_type", "vehicle_count", "average_speed", "occupancy_rate")
+    first = F.min(F.struct("file_name", "date", "zone", *order, *measures)).alias("r")
+    return kept.groupBy("sensor_id", "event_ts").agg(first).select("sensor_id", "event_ts", "r.*").drop(*order)
+
+
+def zone_spellings(votes: DataFrame) -> DataFrame:
+    """For every ``zone`` spelling of ``votes`` (zone, count) the ``name`` that its zone goes by: the most frequent one."""
+    keyed = votes.withColumn("zone_key", zone_key_udf()(F.replace("zone", F.lit("_"), F.lit(" "))))
+    best = keyed.groupBy("zone_key").agg(F.min(F.struct(-F.col("count"), F.col("zone").alias("name"))).alias("best"))
+    return keyed.join(best, "zone_key").select("zone", "best.name")
+
+
+def with_zone_names(readings: DataFrame, spellings: DataFrame) -> DataFrame:
+    return readings.join(spellings, "zone").withColumn("zone", F.col("name")).select(*READING_COLUMNS)
+
+
 def clean_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Unique typed readings of the raw lake with one spelling per zone, and the refused lines.
 
@@ -217,27 +255,8 @@ def clean_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fold to the same zone key all become the one that most accepted lines have.
     Refused lines carry the first ``reason`` that applies.
     """
-    keyed = raw_zone_readings(lines, keep=("line", "_is_object"))
-    spoken = F.replace("zone", F.lit("_"), F.lit(" "))
-    reason = (
-        F.when(~F.col("_is_object"), NOT_JSON)
-        .when(F.col("sensor_id").isNull(), MISSING_SENSOR)
-        .when(F.col("zone").isNull() | decode.is_blank(spoken), MISSING_ZONE)
-        .when(F.col("event_ts").isNull(), BAD_EVENT_TIME)
-    )
-    judged = keyed.withColumn("reason", reason)
-    refused = judged.where("reason is not null").select("date", "zone", "file_name", "line", "reason")
+    judged = judged_lines(lines)
     kept = judged.where("reason is null")
     # Counting comes first, so that folding and the vote see one row per spelling.
-    votes = kept.groupBy("zone").count().withColumn("zone_key", zone_key_udf()(spoken))
-    best = votes.groupBy("zone_key").agg(F.min(F.struct(-F.col("count"), F.col("zone").alias("name"))).alias("best"))
-    spelling = votes.join(best, "zone_key").select("zone", "best.name")
-    order = F.struct(
-        "file_name", "date", "zone", "line", "road_id", "road_type", "vehicle_count", "average_speed", "occupancy_rate"
-    )
-    first = kept.groupBy("sensor_id", "event_ts").agg(F.min(order).alias("r")).select("sensor_id", "event_ts", "r.*")
-    unique = first.join(spelling, "zone").select(
-        "sensor_id", "event_ts", "date", F.col("name").alias("zone"), "road_id", "road_type", "vehicle_count",
-        "average_speed", "occupancy_rate",
-    )
-    return unique, refused
+    votes = kept.groupBy("zone").count()
+    return with_zone_names(first_readings(kept, "line"), zone_spellings(votes)), refused_lines(judged)
