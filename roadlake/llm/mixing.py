@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlake.llm.grouped import tidy
 from roadlake.llm.shingles import U, mix
 from roadlake.workspace import new_folder
 
@@ -91,7 +92,7 @@ def _located(documents: DataFrame) -> DataFrame:
     parts = rows.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source_no", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
-    within = Window.partitionBy("source_no", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_no", "part").orderBy("doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
         parts, ["source_no", "part"]
     )
@@ -111,7 +112,7 @@ def mix_sources(
     The same rows and seed give the same mixture.
     """
     folder = new_folder(spark, "mixture")
-    sized = documents.select("doc_id", "source", word_count("text").alias("size"))
+    sized = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", word_count("text").alias("size"))
     sized.write.parquet(f"{folder}/sizes")
     sized = spark.read.parquet(f"{folder}/sizes")
     found = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
@@ -129,7 +130,7 @@ def mix_sources(
     )
     named = sized.join(table.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     rows = _located(named).select(
-        F.struct("source_no", (F.col("base") + F.col("inside")).alias("at"), "doc_id").alias("row"),
+        F.struct("source_no", (F.col("base") + F.col("inside")).alias("at"), "doc_id", "text_hash").alias("row"),
         "doc_id", "source", "size", "source_size", "target",
     )
 
@@ -194,17 +195,21 @@ def mixed_documents(documents: DataFrame, fragments: DataFrame) -> DataFrame:
     """The mixture as rows like those of ``documents``, each with the part of its text that was taken.
 
     A document of which words repeat gives a second row with those words. Rows
-    that repeat a doc_id each get what was taken from any of them. Nothing
-    taken, nothing returned.
+    belong to what was taken by doc_id, null included, and text; rows alike in both
+    share it. Nothing taken, nothing returned.
     """
-    part = F.struct("first", "words")
-    taken = fragments.groupBy("row", "pass").agg(F.array_sort(F.collect_list(part)).alias("taken_parts"))
-    joined = documents.join(taken.select("row.doc_id", "taken_parts"), "doc_id").select(*documents.columns, "taken_parts")
+    parts = "taken_parts"
+    while parts in documents.columns:
+        parts = f"_{parts}"
+    owner = F.col("row.doc_id").alias("_doc_id"), F.col("row.text_hash").alias("_text_hash"), F.col("pass").alias("_pass")
+    taken = fragments.groupBy(*owner).agg(F.array_sort(F.collect_list(F.struct("first", "words"))).alias(parts))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    joined = documents.join(taken, same).select(*documents.columns, parts)
     at = documents.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = map(_cut, batch["text"].to_pylist(), batch["taken_parts"].to_pylist())
-            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["taken_parts"])
+            texts = map(_cut, batch["text"].to_pylist(), batch[parts].to_pylist())
+            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns([parts])
 
-    return joined.mapInArrow(cut, documents.schema)
+    return joined.mapInArrow(tidy(cut), documents.schema)
