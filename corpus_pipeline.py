@@ -20,17 +20,19 @@ LEAST_SHARE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to the language found; drop texts without letters or without a main language."""
-    found = language_id.identify(docs, language_id.train(docs)).where(
+    own = {name: f"_{name}" for name in ("lang_pred", "score", "spans")}  # a document's own columns of these names stay
+    found = language_id.identify(docs.withColumnsRenamed(own), language_id.train(docs)).where(
         (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SHARE)
     )
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    named = found.withColumn("lang", F.col("lang_pred")).drop(*own)
+    return named.withColumnsRenamed({new: name for name, new in own.items()}).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicates(spark, docs)
+    """Keep the document with the smallest id of every group of near duplicates, and documents without an id."""
+    groups = near_duplicates.near_duplicates(spark, docs.where("doc_id is not null"))
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
