@@ -41,3 +41,14 @@ def start_of(unit: str, local: Column) -> Column:
 def hour_start(local: Column) -> Column:
     """TIMESTAMP_NTZ truncated to the hour."""
     return start_of("hour", local)
+
+
+def digits_time(digits: Column) -> Column:
+    """TIMESTAMP_NTZ of a time written as yyyyMMddHHmmss, NULL if it is none."""
+    parts = F.regexp_replace(digits, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z", "$1-$2-$3 $4:$5:$6")
+    return F.when(digits.rlike(r"^\d{14}\z"), parts.try_cast("timestamp_ntz"))
+
+
+def flush_time(file_name: Column) -> Column:
+    """The UTC time at which a lake file was flushed, as its name tells, or NULL."""
+    return digits_time(F.replace(F.regexp_extract(file_name, r"^events_(\d{8}_\d{6})_\d+\.jsonl\z", 1), F.lit("_"), F.lit("")))

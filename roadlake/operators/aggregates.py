@@ -39,31 +39,46 @@ PLACE = ("zone", "road_id", "road_type")
 MEASURES = ("vehicle_count", "occupancy_rate", "average_speed")
 
 
-def place_sums(readings: DataFrame) -> DataFrame:
-    """Sums and counts per (zone, road_id, road_type), from which zone and road means follow.
+def place_sums(readings: DataFrame, *also: str) -> DataFrame:
+    """Sums and counts per (zone, road_id, road_type) and ``also``, from which zone and road means follow.
 
     Vehicle counts add up as doubles, as in a mean: a sensor may send any whole number.
     """
-    return readings.groupBy(*PLACE).agg(
+    return readings.groupBy(*also, *PLACE).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.sum(F.col(m).cast("double")).alias(m) for m in MEASURES],
         *[F.count(m).alias(f"{m}_n") for m in MEASURES],
     )
 
 
+SUMS = ("rows", *MEASURES, *[f"{m}_n" for m in MEASURES])
+
+
 def added_place_sums(sums: DataFrame) -> DataFrame:
     """Several results of :func:`place_sums` in one table, added up."""
-    numbers = ["rows", *MEASURES, *[f"{m}_n" for m in MEASURES]]
-    return sums.groupBy(*PLACE).agg(*[F.sum(n).alias(n) for n in numbers])
+    return sums.groupBy(*PLACE).agg(*[F.sum(n).alias(n) for n in SUMS])
+
+
+def sums_up_to(sums: DataFrame, keys: tuple[str, ...], runs: int) -> DataFrame:
+    """Per key and ``run`` from its first up to number ``runs``, the sums of that run and all before it.
+
+    ``sums`` holds what each run added. Runs that added nothing to a key repeat what it had.
+    """
+    added = sums.groupBy(*keys, "run").agg(*[F.sum(n).alias(n) for n in SUMS])
+    order = Window.partitionBy(*keys).orderBy("run")
+    until = F.coalesce(F.lead("run").over(order) - 1, F.lit(runs))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = added.select(*keys, "run", until.alias("until"), *[F.sum(n).over(so_far).alias(n) for n in SUMS])
+    return totals.select(*keys, F.explode(F.sequence("run", "until")).alias("run"), *SUMS)
 
 
 def _mean(measure: str) -> F.Column:
     return F.sum(measure) / F.nullif(F.sum(f"{measure}_n"), F.lit(0))
 
 
-def zone_aggregate_of(sums: DataFrame) -> DataFrame:
-    """The result of :func:`zone_aggregate` from :func:`place_sums`."""
-    means = sums.groupBy("zone").agg(
+def zone_aggregate_of(sums: DataFrame, *also: str) -> DataFrame:
+    """The result of :func:`zone_aggregate` from :func:`place_sums`, for each value of ``also``."""
+    means = sums.groupBy("zone", *also).agg(
         _mean("vehicle_count").alias("avg_vehicle_count"),
         _mean("occupancy_rate").alias("avg_occupancy_rate"),
         F.sum("rows").alias("measurements_count"),
@@ -71,9 +86,9 @@ def zone_aggregate_of(sums: DataFrame) -> DataFrame:
     return means.withColumn("status", rules.congestion_status(F.col("avg_occupancy_rate")))
 
 
-def speed_by_road_of(sums: DataFrame) -> DataFrame:
-    """The result of :func:`speed_by_road` from :func:`place_sums`."""
-    return sums.groupBy("road_id", "road_type").agg(_mean("average_speed").alias("avg_speed"))
+def speed_by_road_of(sums: DataFrame, *also: str) -> DataFrame:
+    """The result of :func:`speed_by_road` from :func:`place_sums`, for each value of ``also``."""
+    return sums.groupBy("road_id", "road_type", *also).agg(_mean("average_speed").alias("avg_speed"))
 
 
 def speed_by_road(readings: DataFrame) -> DataFrame:

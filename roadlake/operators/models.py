@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions import timefn
@@ -123,3 +123,28 @@ def occupancy_forecast_next_hour(
         F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)).alias("forecast_occupancy"),
         F.coalesce("days", F.lit(0)).cast("long").alias("history_hours"),
     )
+
+
+def forecast_backtest(readings: DataFrame, history_days: int = 7, recent_hours: int = 3) -> DataFrame:
+    """What :func:`occupancy_forecast_next_hour` would have said for every past hour, and the hour one week before.
+
+    Covers the hours that have a value and had one seven days earlier. Only readings
+    with an occupancy from 0 to 100 count. Each forecast uses earlier hours alone. The
+    windows run over hourly means, of which a zone has some 9,000 a year.
+    """
+    hourly = hourly_zone_occupancy(readings.where(F.col("occupancy_rate").between(0, 100)))
+    hourly = hourly.withColumn("at", F.round(timefn.ntz_micros(F.col("hour_start")) / 3.6e9).cast("long"))
+    same_hour, zone = Window.partitionBy("zone", "hod").orderBy("at"), Window.partitionBy("zone").orderBy("at")
+    value = F.avg("occupancy")
+    known = hourly.select(
+        "*",
+        value.over(same_hour.rangeBetween(-168, -168)).alias("week_before"),
+        value.over(same_hour.rangeBetween(-24 * history_days, -24)).alias("seasonal"),
+        value.over(same_hour.rangeBetween(-24 * (history_days - 1), 0)).alias("own_season"),
+    )
+    level = F.avg(F.col("occupancy") - F.col("own_season")).over(zone.rangeBetween(-recent_hours, -1))
+    forecast = F.col("seasonal") + F.coalesce("level", F.lit(0.0))
+    return known.withColumn("level", level).where("week_before is not null").select(
+        "zone", "hour_start", F.col("occupancy").alias("actual"), "week_before",
+        F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0)).alias("forecast"),
+    )

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from roadlake.functions import decode, rules, timefn
 from roadlake.operators.order_stats import double_order_key_udf, kth_values
 from roadlake.operators.quality import sensor_daily_coverage
-from roadlake.operators.sequences import run_numbers
+from roadlake.operators.sequences import run_numbers, with_last_known
 from roadlake.workspace import ensure_checkpoint_dir
 
 # Speeds in km/h that a moving vehicle can have.
 PLAUSIBLE_SPEED = (2, 140)
 FLOW_PERCENT = 95
-FLUSH_TIME = r"^events_(\d{8}_\d{6})_\d+\.jsonl$"
 
 
 def road_delay_daily(readings: DataFrame, roads: DataFrame, road_classes: DataFrame) -> DataFrame:
@@ -119,13 +118,7 @@ def serving_freshness(exports: DataFrame, readings: DataFrame) -> DataFrame:
     """Per serving table, its last successful export and the newest event time that export could show."""
     order = F.struct("export_ts", "export_id", "run_ts")
     last = exports.groupBy("table_name").agg(F.max(F.when(F.col("error").isNull(), order)).alias("last"))
-    text = F.regexp_extract("file_name", FLUSH_TIME, 1)
-    text_form = F.concat_ws(
-        " ", F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)),
-        F.concat_ws(":", F.substring(text, 10, 2), F.substring(text, 12, 2), F.substring(text, 14, 2)),
-    )
-    flushed = text_form.try_cast("timestamp_ntz")
-    files = readings.groupBy("file_name").agg(F.max("event_ts").alias("newest")).withColumn("flushed", flushed)
+    files = readings.groupBy("file_name").agg(F.max("event_ts").alias("newest")).withColumn("flushed", timefn.flush_time(F.col("file_name")))
     files = files.where("flushed is not null")
     runs = last.select("table_name", "last.export_ts", "last.run_ts")
     asked = runs.select("run_ts").distinct().where("run_ts is not null")  # one row per serving table at most
@@ -138,6 +131,36 @@ def serving_freshness(exports: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+SERVED_RUNS = {
+    "traffic_by_zone": "traffic_run_ts",
+    "speed_by_road": "speed_run_ts",
+    "congestion_alerts": "congestion_run_ts",
+    "mobility_summary": "summary_run_ts",
+}
+
+
+def served_runs_history(exports: DataFrame) -> DataFrame:
+    """Periods in which no serving table changed the run that it shows, and whether all four showed the same one.
+
+    A successful export counts from its own time on, also one of an older run.
+    The last period is open.
+    """
+    good = exports.where("error is null")
+    newest = [
+        F.max(F.when(F.col("table_name") == table, F.struct("export_id", "run_ts"))).run_ts.alias(shown)
+        for table, shown in SERVED_RUNS.items()
+    ]
+    moments = good.where(F.col("table_name").isin(*SERVED_RUNS)).groupBy(F.col("export_ts").alias("start_ts")).agg(*newest)
+    seen = with_last_known(moments.withColumn("at", F.unix_micros("start_ts")), "at", [*SERVED_RUNS.values()])
+    changes = [F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in SERVED_RUNS.values()]
+    shown = [F.coalesce(c, f"known_{c}").alias(c) for c in SERVED_RUNS.values()]
+    starts = seen.where(F.greatest(*changes)).select("start_ts", *shown, (-F.col("at")).alias("back"))
+    periods = with_last_known(starts, "back", ["start_ts"])
+    first, *others = SERVED_RUNS.values()
+    same = F.least(*[F.coalesce(F.col(first) == F.col(c), F.lit(False)) for c in others])
+    return periods.select("start_ts", F.col("known_start_ts").alias("end_ts"), *SERVED_RUNS.values(), same.alias("consistent"))
+
+
 def zone_travel_time_index(readings: DataFrame) -> DataFrame:
     """Per zone and hour, the mean speed against the zone's free-flow speed, the 95th percentile at night."""
     counted = readings.where(F.col("event_ts").isNotNull() & F.col("average_speed").between(*PLAUSIBLE_SPEED))

@@ -45,6 +45,22 @@ def with_previous(df: DataFrame, key: str, ts: str, cols: list[str], bucket: str
     )
 
 
+def with_last_known(rows: DataFrame, at: str, names: list[str]) -> DataFrame:
+    """Add ``known_<name>`` for each of ``names``: its last value in earlier rows that is not NULL.
+
+    Rows are ordered by ``at``, microseconds that no two rows share. They are put in
+    order day by day; only one row a day passes through a single task.
+    """
+    with_day = rows.withColumn("_day", F.floor(F.col(at) / F.lit(86_400_000_000)))
+    last = [F.max(F.when(F.col(n).isNotNull(), F.struct(at, n)))[n].alias(n) for n in names]
+    days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = with_day.groupBy("_day").agg(*last).select("_day", *[F.last(n, True).over(days).alias(f"_carried_{n}") for n in names])
+    earlier = Window.partitionBy("_day").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    local = with_day.select("*", *[F.last(n, True).over(earlier).alias(f"_local_{n}") for n in names])
+    known = [F.coalesce(f"_local_{n}", f"_carried_{n}").alias(f"known_{n}") for n in names]
+    return local.join(carried, "_day").select(*rows.columns, *known)
+
+
 def sensor_reading_gaps(accepted: DataFrame, min_gap_minutes: float = 15.0) -> DataFrame:
     """Silences longer than ``min_gap_minutes`` between a sensor's distinct event times."""
     instants = accepted.filter(F.col("sensor_id").isNotNull()).select("sensor_id", "event_ts").distinct()

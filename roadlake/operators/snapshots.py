@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlake.operators.sequences import run_numbers
+
 
 def latest_complete_run(zone_traffic: DataFrame, zone_congestion: DataFrame, road_speed: DataFrame) -> DataFrame:
     """The newest run_id present in all three snapshot tables, with row counts."""
@@ -42,6 +44,18 @@ def rows_of_complete_runs(*snapshots: DataFrame) -> list[DataFrame]:
     return [table.join(runs, "run_id", "left_semi").distinct() for table in snapshots]
 
 
+def next_run_numbers(runs: DataFrame, moments: DataFrame) -> DataFrame:
+    """For each ``event_ts`` of ``runs`` and ``moments``, the number of the first run at or after it, as ``run``.
+
+    Runs are numbered from 1 by time. Moments after the last run get the number that follows.
+    """
+    asked = runs.select("event_ts").union(moments.select("event_ts")).distinct()
+    past = runs.select(F.timestamp_add("MICROSECOND", F.lit(1), F.col("event_ts")).alias("event_ts"))
+    marks = asked.withColumn("asked", F.lit(True)).union(past.withColumn("asked", F.lit(False)))
+    counted = run_numbers(marks.withColumn("all", F.lit(0)), "all", F.col("asked"))
+    return counted.select("event_ts", (F.col("run") + 1).alias("run"))
+
+
 SNAPSHOT_KEYS = {
     "zone_traffic_runs": "zone",
     "zone_congestion_runs": "zone",

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlake.functions import timefn
 from roadlake.operators import aggregates as A
 from roadlake.operators import kpis as K
 from roadlake.operators import lake_maintenance as M
 from roadlake.operators import readings as R
 from roadlake.operators import snapshots as S
 from roadlake.sources import stores
+from roadlake.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,20 +47,52 @@ def raw_to_processed(lines: DataFrame, processed_root: str, run_ts: dt.datetime)
         sums.unpersist()
 
 
-def write_processed(sums: DataFrame, processed_root: str, run_ts: dt.datetime) -> None:
-    """Write the three processed tables of one run from sums per zone and road."""
-    zones = A.zone_aggregate_of(sums)
+def processed_tables(zone_sums: DataFrame, road_sums: DataFrame, *also: str) -> dict[str, DataFrame]:
+    """The three processed tables from sums by zone and by road, for each value of ``also``."""
+    zones = A.zone_aggregate_of(zone_sums, *also)
     rate = F.col("avg_occupancy_rate").alias("global_congestion_rate")
-    tables = {
-        "traffic_by_zone": zones.select("zone", "avg_vehicle_count", "avg_occupancy_rate"),
-        "congestion_alerts": zones.select("zone", rate, "measurements_count", "status"),
-        "speed_by_road": A.speed_by_road_of(sums),
+    return {
+        "traffic_by_zone": zones.select("zone", "avg_vehicle_count", "avg_occupancy_rate", *also),
+        "congestion_alerts": zones.select("zone", rate, "measurements_count", "status", *also),
+        "speed_by_road": A.speed_by_road_of(road_sums, *also),
     }
-    for name, df in tables.items():
+
+
+def write_processed(sums: DataFrame, processed_root: str, run_ts: dt.datetime) -> None:
+    """Write the three processed tables of one run from sums per zone and road."""
+    for name, df in processed_tables(sums, sums).items():
         stores.write_run(df, f"{processed_root}/{name}", run_ts)
     stores.complete_run(sums.sparkSession, processed_root, stores.run_id_of(run_ts))
 
 
+def backfill_processed(lines: DataFrame, run_ids: DataFrame, processed_root: str) -> None:
+    """Write what every run of ``run_ids`` would have found in the lake of its time, replacing all that the store held.
+
+    A run sees the files flushed at or before it, by the time in their names; other
+    files count for none. Each line is read once, into sums per flush and place.
+    Adding these up in order of time gives every run its own.
+    """
+    spark = lines.sparkSession
+    run_time = timefn.digits_time(F.col("run_id").cast("string"))
+    runs = run_ids.select("run_id").distinct().withColumn("event_ts", run_time).where("event_ts is not null")
+    readings = R.raw_zone_readings(lines, M.SUM_FIELDS).withColumn("event_ts", timefn.flush_time(F.col("file_name")))
+    landed = new_folder(spark, "flushed-sums")
+    A.place_sums(readings.where("event_ts is not null"), "event_ts").write.parquet(landed)
+    sums = spark.read.parquet(landed)
+    numbers = S.next_run_numbers(runs, sums)
+    runs = runs.join(numbers, "event_ts").select("run", F.to_date("event_ts").alias("run_date"), "run_id")
+    count = runs.count()
+    added = sums.join(numbers, "event_ts").where(F.col("run") <= count)
+    by_zone, by_road = (A.sums_up_to(added, keys, count) for keys in (("zone",), ("road_id", "road_type")))
+    for name, df in processed_tables(by_zone, by_road, "run").items():
+        stamped = df.join(runs, "run").drop("run").repartition("run_id")
+        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("run_date", "run_id").parquet(f"{processed_root}/{name}")
+    newest = runs.agg(F.max("run_id")).first()[0]
+    if newest:
+        stores.complete_run(spark, processed_root, newest)
+
+
 def processed_zone_rows(spark: SparkSession, processed_root: str, run_id: int | None = None) -> DataFrame:
     """Processed zone rows (traffic and congestion side by side) of one or all runs."""
     traffic = stores.read_processed(spark, processed_root, "traffic_by_zone")

@@ -38,6 +38,11 @@ def serving_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return N.serving_freshness(load(spark, folder, "serving_exports"), I.lake_readings(spark, folder))
 
 
+def served_runs_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which run each dashboard table showed at any time, and when the tables disagreed."""
+    return N.served_runs_history(load(spark, folder, "serving_exports"))
+
+
 def zone_travel_time_index(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mean speed of each zone against its free-flow speed."""
     return N.zone_travel_time_index(I.lake_readings(spark, folder))

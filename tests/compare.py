@@ -18,6 +18,8 @@ PROJECT_TABLES = (
     "zone_traffic_runs",
     "zone_congestion_runs",
     "road_speed_runs",
+    "counter_messages",
+    "serving_exports",
 )
 
 
