@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadlake.functions import timefn
 
 HOURS = range(24)
+_LAST_HOUR = "struct<hour_start: timestamp_ntz, occupancy: double>"
 
 
 def zone_hour_profiles(readings: DataFrame) -> DataFrame:
@@ -67,84 +68,73 @@ def hourly_zone_occupancy(readings: DataFrame) -> DataFrame:
     )
 
 
-def occupancy_forecast_next_hour(
-    readings: DataFrame,
-    as_of: dt.datetime | None = None,
-    history_days: int = 7,
-    recent_hours: int = 3,
-) -> DataFrame:
-    """Forecast each zone's mean occupancy for the hour after its last observed hour.
-
-    Seasonal profile plus level: the zone's mean occupancy at the target
-    hour of day over the previous ``history_days`` days, shifted by how far
-    the last ``recent_hours`` observed hours ran above or below their own
-    hour-of-day means; clamped to 0..100. With no history at that hour of
-    day, the last observed hour is carried forward. ``as_of`` ignores hours
-    after it, for back-testing.
+def with_forecast(hourly: DataFrame, history_days: int = 7, recent_hours: int = 3, weeks: int = 4) -> DataFrame:
+    """Add to each zone's hours a ``forecast`` of ``occupancy`` that uses earlier hours alone.
+
+    Two thirds are the mean of the same hour in up to ``weeks`` past weeks. One third
+    is the mean of the same hour of day over ``history_days``, shifted by how far the
+    last ``recent_hours`` ran above or below their own such means. Where one part is
+    missing, the other stands alone; with neither, the forecast is NULL. Also adds
+    ``week_before`` and ``history_hours``, the days behind the daily mean. The windows
+    run over hourly means, of which a zone has some 9,000 a year.
+    """
+    hourly = hourly.withColumn("at", F.round(timefn.ntz_micros(F.col("hour_start")) / 3.6e9).cast("long"))
+    hourly = hourly.withColumn("hour_of_week", F.pmod("at", F.lit(168)))
+    zone = Window.partitionBy("zone").orderBy("at")
+    same_hour = Window.partitionBy("zone", "hod").orderBy("at")
+    same_weekday = Window.partitionBy("zone", "hour_of_week").orderBy("at")
+    value, past_days = F.avg("occupancy"), same_hour.rangeBetween(-24 * history_days, -24)
+    known = hourly.select(
+        "*",
+        value.over(same_weekday.rangeBetween(-168, -168)).alias("week_before"),
+        value.over(same_weekday.rangeBetween(-168 * weeks, -168)).alias("weekly"),
+        value.over(past_days).alias("daily"),
+        F.count("occupancy").over(past_days).alias("history_hours"),
+        value.over(same_hour.rangeBetween(-24 * (history_days - 1), 0)).alias("own_daily"),
+    )
+    level = F.avg(F.col("occupancy") - F.col("own_daily")).over(zone.rangeBetween(-recent_hours, -1))
+    daily = F.col("daily") + F.coalesce("level", F.lit(0.0))
+    forecast = F.coalesce((2 * F.col("weekly") + daily) / 3, daily, "weekly")
+    return known.withColumn("level", level).withColumn("forecast", F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0)))
+
+
+def occupancy_forecast_next_hour(readings: DataFrame, as_of: dt.datetime | None = None, history_days: int = 7) -> DataFrame:
+    """Forecast each zone's mean occupancy for the hour after its last observed hour, by :func:`with_forecast`.
+
+    Without any history at that hour of day, the last observed hour is carried
+    forward, within 0 to 100. ``as_of`` ignores hours after it.
     """
     hourly = hourly_zone_occupancy(readings)
     if as_of is not None:
         hourly = hourly.filter(F.col("hour_start") <= F.lit(as_of).cast("timestamp_ntz"))
-    last = hourly.groupBy("zone").agg(
-        F.max(F.struct("hour_start", "occupancy")).alias("_l")
-    ).select(
-        F.col("zone").alias("_z"),
-        F.col("_l.hour_start").alias("last_hour_start"),
-        F.col("_l.occupancy").alias("last_occupancy"),
-    )
-    target = F.col("last_hour_start") + F.expr("INTERVAL 1 HOUR")
-    joined = hourly.join(last, F.col("zone").eqNullSafe(F.col("_z"))).drop("_z")
-    window_start = target - F.make_dt_interval(F.lit(history_days))
-    history = joined.filter((F.col("hour_start") >= window_start) & (F.col("hour_start") < target))
-    profile = history.groupBy("zone", "hod").agg(F.avg("occupancy").alias("seasonal"), F.count(F.lit(1)).alias("days"))
-    recent = history.filter(
-        F.col("hour_start") > F.col("last_hour_start") - F.make_dt_interval(F.lit(0), F.lit(recent_hours))
-    )
-    level = (
-        recent.join(profile, ["zone", "hod"])
-        .groupBy("zone")
-        .agg(F.avg(F.col("occupancy") - F.col("seasonal")).alias("level"))
-    )
-    base = last.select(
-        F.col("_z").alias("zone"),
-        "last_hour_start",
-        "last_occupancy",
-        target.alias("forecast_hour_start"),
-        F.hour(target).alias("hod"),
+    zone = Window.partitionBy("zone")
+    ahead = F.struct(
+        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz").alias("hour_start"),
+        F.lit(None).cast("double").alias("occupancy"),
+        F.struct("hour_start", "occupancy").alias("last"),
     )
-    out = base.join(profile, ["zone", "hod"], "left").join(level, "zone", "left")
-    raw = F.when(F.col("seasonal").isNotNull(), F.col("seasonal") + F.coalesce("level", F.lit(0.0))).otherwise(
-        F.col("last_occupancy")
-    )
-    return out.select(
+    here = F.struct("hour_start", "occupancy", F.lit(None).cast(_LAST_HOUR).alias("last"))
+    is_last = F.col("hour_start") == F.max("hour_start").over(zone)
+    own = F.when(F.col("is_last"), F.array(here, ahead)).otherwise(F.array(here))
+    hours = hourly.withColumn("is_last", is_last).select("zone", F.explode(own).alias("h"))
+    hours = hours.select("zone", "h.*").withColumn("hod", F.hour("hour_start"))
+    carried = F.least(F.greatest(F.col("last.occupancy"), F.lit(0.0)), F.lit(100.0))
+    return with_forecast(hours, history_days).where("last is not null").select(
         "zone",
-        "last_hour_start",
-        F.col("forecast_hour_start").cast("timestamp_ntz").alias("forecast_hour_start"),
-        F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)).alias("forecast_occupancy"),
-        F.coalesce("days", F.lit(0)).cast("long").alias("history_hours"),
+        F.col("last.hour_start").alias("last_hour_start"),
+        F.col("hour_start").alias("forecast_hour_start"),
+        F.coalesce("forecast", carried).alias("forecast_occupancy"),
+        "history_hours",
     )
 
 
-def forecast_backtest(readings: DataFrame, history_days: int = 7, recent_hours: int = 3) -> DataFrame:
-    """What :func:`occupancy_forecast_next_hour` would have said for every past hour, and the hour one week before.
+def forecast_backtest(readings: DataFrame) -> DataFrame:
+    """What :func:`with_forecast` would have said for every past hour, and the hour one week before.
 
     Covers the hours that have a value and had one seven days earlier. Only readings
-    with an occupancy from 0 to 100 count. Each forecast uses earlier hours alone. The
-    windows run over hourly means, of which a zone has some 9,000 a year.
+    with an occupancy from 0 to 100 count.
     """
     hourly = hourly_zone_occupancy(readings.where(F.col("occupancy_rate").between(0, 100)))
-    hourly = hourly.withColumn("at", F.round(timefn.ntz_micros(F.col("hour_start")) / 3.6e9).cast("long"))
-    same_hour, zone = Window.partitionBy("zone", "hod").orderBy("at"), Window.partitionBy("zone").orderBy("at")
-    value = F.avg("occupancy")
-    known = hourly.select(
-        "*",
-        value.over(same_hour.rangeBetween(-168, -168)).alias("week_before"),
-        value.over(same_hour.rangeBetween(-24 * history_days, -24)).alias("seasonal"),
-        value.over(same_hour.rangeBetween(-24 * (history_days - 1), 0)).alias("own_season"),
+    return with_forecast(hourly).where("week_before is not null").select(
+        "zone", "hour_start", F.col("occupancy").alias("actual"), "week_before", "forecast"
     )
-    level = F.avg(F.col("occupancy") - F.col("own_season")).over(zone.rangeBetween(-recent_hours, -1))
-    forecast = F.col("seasonal") + F.coalesce("level", F.lit(0.0))
-    return known.withColumn("level", level).where("week_before is not null").select(
-        "zone", "hour_start", F.col("occupancy").alias("actual"), "week_before",
-        F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0)).alias("forecast"),
-    )

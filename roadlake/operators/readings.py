@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions import decode, rules
+from roadlake.functions import decode, rules, timefn
 from roadlake.functions.zones import zone_key_udf
 from roadlake.schema import READING_FIELDS
 
@@ -153,6 +153,17 @@ def with_road_class(readings: DataFrame, road_classes: DataFrame) -> DataFrame:
     ).drop("_class_type")
 
 
+def with_out_of_service(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Add ``out_of_service``: whether a registered sensor sent the reading before its installation or after its removal."""
+    wall_clock = timefn.utc_wall_clock
+    served = sensors.select(
+        F.col("sensor_id").alias("_id"), wall_clock(F.col("installed_at")).alias("_from"), wall_clock(F.col("removed_at")).alias("_to")
+    )
+    outside = (F.col("event_ts") < F.col("_from")) | (F.col("event_ts") > F.col("_to"))
+    joined = readings.join(served, F.col("sensor_id") == F.col("_id"), "left")
+    return joined.select(*readings.columns, F.coalesce(outside, F.lit(False)).alias("out_of_service"))
+
+
 _ARRIVAL_ORDER = ("broker_ts", "kafka_partition", "kafka_offset")
 
 

@@ -17,16 +17,17 @@ from roadlake.sources.tables import table_path
 from roadlake.sources.topic import read_messages
 
 
-def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_messages(spark, table_path(folder, "sensor_messages"))
+def messages(spark: SparkSession, folder: str, table: str = "sensor_messages") -> DataFrame:
+    """A topic's messages. Columns that its table lacks, such as offsets, are NULL."""
+    return read_messages(spark, table_path(folder, table))
 
 
-def decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return R.decode_messages(messages(spark, folder))
+def decoded(spark: SparkSession, folder: str, table: str = "sensor_messages") -> DataFrame:
+    return R.decode_messages(messages(spark, folder, table))
 
 
-def accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return R.accepted_readings(decoded(spark, folder))
+def accepted(spark: SparkSession, folder: str, table: str = "sensor_messages") -> DataFrame:
+    return R.accepted_readings(decoded(spark, folder, table))
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:

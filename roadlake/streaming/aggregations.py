@@ -121,6 +121,59 @@ def congestion_alerts(
     )
 
 
+def road_state(
+    counters: DataFrame,
+    sensors: DataFrame,
+    span_minutes: int = 15,
+    lateness_minutes: int = 60,
+    skew: dt.timedelta = DEFAULT_CLOCK_SKEW,
+) -> DataFrame:
+    """Each section count with the speed and occupancy that the road's own sensors reported up to ``span_minutes`` before.
+
+    Joins two topics of accepted readings. A message counts if the broker had it at
+    most ``lateness_minutes`` after its event time, and identical payloads of one topic
+    count once. Time is cut into spans: a count needs the sensor readings of its own
+    span and the one before, so each reading goes to two spans of its road. A span's
+    rows come out together at ``close_ts``, when nothing more can count in it, and its
+    state is dropped; a key never holds more than one road's readings of two spans.
+    """
+    span, lateness = span_minutes * 60_000_000, lateness_minutes * 60_000_000
+    delay = dt.timedelta(minutes=2 * span_minutes + lateness_minutes) + skew
+    at = timefn.ntz_micros(F.col("event_ts"))
+    count = F.struct(F.sha2("value", 256).alias("digest"), at.alias("at"), "event_ts", "sensor_id", "vehicle_count")
+    reading = F.struct(F.sha2("value", 256).alias("digest"), at.alias("at"), "average_speed", "occupancy_rate")
+
+    def in_spans(accepted: DataFrame, spans: int, columns: list) -> DataFrame:
+        counted = accepted.where(F.col("road_id").isNotNull() & (F.unix_micros("broker_ts") <= at + F.lit(lateness)))
+        start = at - F.pmod(at, F.lit(span))
+        closes = F.array(*[F.timestamp_micros(start + F.lit(n * span + lateness)) for n in range(1, spans + 1)])
+        placed = counted.select("road_id", *columns, F.explode(closes).alias("close_ts"))
+        return placed.withWatermark("close_ts", f"{int(delay.total_seconds())} seconds")
+
+    counts = in_spans(counters, 1, [count.alias("count"), F.lit(None).alias("reading")])
+    readings = in_spans(sensors, 2, [F.lit(None).alias("count"), reading.alias("reading")])
+    spans = counts.union(readings).groupBy("road_id", "close_ts").agg(
+        F.collect_set("count").alias("counts"), F.collect_set("reading").alias("readings")
+    )
+    each = spans.select("road_id", "close_ts", "readings", F.explode("counts").alias("c"))
+    before = F.filter("readings", lambda r: (r["at"] <= F.col("c.at")) & (r["at"] > F.col("c.at") - F.lit(span)))
+
+    def mean(field: str):
+        values = F.array_compact(F.transform("seen", lambda r: r[field]))
+        return F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / F.nullif(F.size(values), F.lit(0))
+
+    return each.select("road_id", "close_ts", "c", before.alias("seen")).select(
+        "road_id",
+        F.col("c.sensor_id").alias("counter_id"),
+        "c.event_ts",
+        "c.vehicle_count",
+        F.size("seen").cast("long").alias("sensor_readings"),
+        mean("average_speed").alias("sensor_speed"),
+        mean("occupancy_rate").alias("sensor_occupancy"),
+        "close_ts",
+    )
+
+
 def running_zone_kpis(accepted: DataFrame) -> DataFrame:
     """Running per-zone means and counts, as the raw-lake batch job computes them.
 

@@ -99,6 +99,33 @@ def test_compaction_of_a_lake_that_grows(spark, scratch):
     assert lines_of(M.read_lake(spark, root)) == expected
 
 
+def test_retraction_moves_lines_out_once_and_for_all_readers(spark, scratch):
+    # Made-up readings: s1 served from 8:00 to 9:00 only, s2 is not registered.
+    def line(sensor, hour, occupancy=40):
+        event = f"2026-03-02T{hour:02}:30:00"
+        return json.dumps({"sensor_id": sensor, "road_id": "R1", "zone": "x", "occupancy_rate": occupancy, "event_time": event})
+
+    root, day = f"{scratch}/lake", "2026-03-02"
+    gone = [(day, "A", line("s1", 7, 90)), (day, "A", line("s1", 7, 90)), (day, None, line("s1", 9))]
+    stay = [(day, "A", line("s1", 8)), (day, "A", line("s2", 7)), (day, "A", ""), (day, "A", "{broken"), (day, "B", line("s1", 8))]
+    land_lines(spark, root, 0, gone[:1] + stay)
+    land_lines(spark, root, 1, gone[1:])
+    assert {r.zone: r.rows for r in M.running_place_sums(spark, root, f"{scratch}/sums").groupBy("zone").sum("rows").toDF("zone", "rows").collect()} == {"A": 5, "B": 1, None: 1}
+    served = [("s1", START, START + dt.timedelta(hours=1))]
+    sensors = spark.createDataFrame(served, "sensor_id string, installed_at timestamp, removed_at timestamp")
+    found = {r.zone: tuple(r)[2:] for r in M.retract_out_of_service(spark, root, sensors).collect()}
+    assert found == {"A": (2, 5, 3, 65.0, 40.0, "HIGH", "MODERATE"), None: (1, 1, 0, 40.0, None, "MODERATE", None)}
+    assert lines_of(M.read_lake(spark, root)) == Counter((zone, text) for _, zone, text in stay)
+    assert lines_of(M.retracted_lines(spark, root)) == Counter((zone, text) for _, zone, text in gone)
+    assert M.retract_out_of_service(spark, root, sensors).isEmpty()
+    assert M.compact(spark, root) == 2
+    for _ in range(2):
+        sums = M.running_place_sums(spark, root, f"{scratch}/sums")
+        assert {r.zone: r.rows for r in sums.groupBy("zone").sum("rows").toDF("zone", "rows").collect()} == {"A": 3, "B": 1}
+    late = land_lines(spark, root, 2, [(day, None, line("s2", 9))])
+    assert lines_of(M.read_lake(spark, root)) == Counter((zone, text) for _, zone, text in stay) + late
+
+
 def test_compaction_rewrites_only_folders_with_new_lines(spark, scratch):
     root = f"{scratch}/lake"
     expected = land_lines(spark, root, 0, [(f"2026-03-0{d}", zone, f"{d}{i}") for d in (1, 2) for zone in ("A", "B") for i in range(9)])

@@ -43,3 +43,28 @@ def test_forecast_beats_overall_mean_on_held_out_hours(spark):
             n += 1
     assert n >= 20
     assert model_err < mean_err
+
+
+def test_backtest_beats_repeating_last_week(spark):
+    tested = models.forecast_backtest(inputs.lake_readings(spark, data_dir("sf0.1")))
+    error = [F.avg(F.abs(F.col(c) - F.col("actual"))) for c in ("forecast", "week_before")]
+    count, forecasts, ours, repeated = tested.agg(F.count("actual"), F.count("forecast"), *error).first()
+    assert count == forecasts > 1000
+    assert ours < 0.95 * repeated
+
+
+def test_backtest_forecasts_from_earlier_hours_as_the_next_hour_forecast_does(spark):
+    # Made-up readings of one zone without a name: one an hour for nine days, then without its last hours.
+    start = dt.datetime(2026, 3, 2)
+    rows = [(None, start + dt.timedelta(hours=h), float((h * 37) % 101)) for h in range(216)]
+    rows += [(None, start + dt.timedelta(hours=215), 400.0), (None, start + dt.timedelta(hours=215), None)]
+    schema = "zone string, event_ts timestamp_ntz, occupancy_rate double"
+    whole = {r.hour_start: r for r in models.forecast_backtest(spark.createDataFrame(rows, schema)).collect()}
+    assert sorted(whole) == [start + dt.timedelta(hours=h) for h in range(168, 216)]
+    assert all(r.week_before == (((r.hour_start - start).total_seconds() // 3600 - 168) * 37) % 101 for r in whole.values())
+    cut = spark.createDataFrame(rows[:200], schema)
+    part = {r.hour_start: r.forecast for r in models.forecast_backtest(cut).collect()}
+    assert all(whole[hour].forecast == forecast for hour, forecast in part.items())
+    (ahead,) = models.occupancy_forecast_next_hour(cut).collect()
+    assert ahead.forecast_hour_start == start + dt.timedelta(hours=200)
+    assert abs(ahead.forecast_occupancy - whole[ahead.forecast_hour_start].forecast) < 1e-9
