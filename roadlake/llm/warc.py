@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from roadlake.llm.shards import commit, key_bounds, open_folder, shard_column
 
-SHARD_BYTES = 32_000_000  # payload bytes in a range of pages
-FILE_BYTES = 64_000_000  # compressed bytes at which a file ends
+RANGE_BYTES = 128_000_000  # payload bytes in a range of pages, enough for several files
+FILE_BYTES = 16_000_000  # compressed bytes at which a file ends
 SHARED_BYTES = 1_000  # smaller payloads are always stored in full
 WRITTEN = "2000-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -77,17 +77,26 @@ def shared_payloads(pages: DataFrame) -> DataFrame:
     return slim.join(last.drop("n"), "digest").where("page_id < refers_to").select("page_id", "refers_to", "digest").distinct()
 
 
-def write_archives(spark: SparkSession, pages: DataFrame, folder: str, written: str = WRITTEN) -> DataFrame:
+def write_archives(
+    spark: SparkSession,
+    pages: DataFrame,
+    folder: str,
+    written: str = WRITTEN,
+    range_bytes: int = RANGE_BYTES,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
     """Write every row of ``pages`` (page_id, url, html) as a WARC record under ``folder``; return the manifest.
 
     The payload is the html in UTF-8; null counts as empty. Of equal payloads
     of at least ``SHARED_BYTES`` bytes the page with the largest id is stored,
     the others revisit it; rows that repeat that id are all stored. The same
-    rows give the same files. An empty table gives an empty manifest.
+    rows give the same files. One task writes a range of about ``range_bytes`` of
+    payload; a file ends with the record that takes it to ``file_bytes`` compressed.
+    An empty table gives an empty manifest.
     """
     pages = pages.select("page_id", "url", "html")
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    shards = max(1, -(-total // SHARD_BYTES))
+    shards = max(1, -(-total // range_bytes))
     store, root = open_folder(folder)
     store.create_dir(root)
     # A page's reference travels with it and sorts just before it, so pages are moved only once.
@@ -124,7 +133,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, written:
                 out.write(data)
                 files[-1][3] += 1
                 files[-1][4] += len(data)
-                if files[-1][4] >= FILE_BYTES:
+                if files[-1][4] >= file_bytes:
                     out.close()
                     out = None
         if out is not None:

@@ -26,13 +26,12 @@ def expected(rows):
         yield r.page_id, len(data), hashlib.sha1(data).hexdigest(), kind, target, None if target else data
 
 
-def test_round_trip_and_equal_files(spark, pages, scratch, monkeypatch):
-    monkeypatch.setattr(warc, "SHARD_BYTES", 200_000)
+def test_round_trip_and_equal_files(spark, pages, scratch):
     contents = []
     for run, frame in enumerate((pages, pages.repartition(5))):
         folder = f"{scratch}/{run}"
-        manifest = warc.write_archives(spark, frame, folder)
-        assert manifest.count() > 1
+        manifest = warc.write_archives(spark, frame, folder, range_bytes=200_000, file_bytes=10_000)
+        assert manifest.select("shard").distinct().count() > 1
         found = warc.read_archives(manifest, folder).drop("url").collect()
         assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected(pages.collect())))
         files = sorted(glob.glob(f"{folder}/*"))
@@ -41,10 +40,16 @@ def test_round_trip_and_equal_files(spark, pages, scratch, monkeypatch):
     assert contents[0] == contents[1]
 
 
-def test_files_roll_and_empty_table(spark, pages, scratch, monkeypatch):
-    # One process runs the writer here, so that it sees the smaller limit.
-    rows = pages.where("page_id < 100").collect()
-    data = [warc.record(r.page_id, r.url, (r.html or "").encode(), None, warc.WRITTEN) for r in rows]
-    assert all(d[:2] == b"\x1f\x8b" for d in data)
-    manifest = warc.write_archives(spark, pages.limit(0), f"{scratch}/none")
-    assert warc.read_archives(manifest, f"{scratch}/none").count() == 0
+def test_files_roll_by_compressed_size(spark, pages, scratch):
+    manifest = warc.write_archives(spark, pages, scratch, file_bytes=10_000)
+    files = manifest.orderBy("file").collect()
+    assert len(files) > 3 and {f.shard for f in files} == {0}
+    assert all(10_000 <= f.bytes < 12_000 for f in files[:-1]) and files[-1].bytes < 12_000
+    assert sum(f.records for f in files) == pages.count()
+    found = warc.read_archives(manifest, scratch).drop("url").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected(pages.collect())))
+
+
+def test_empty_table(spark, pages, scratch):
+    manifest = warc.write_archives(spark, pages.limit(0), scratch)
+    assert warc.read_archives(manifest, scratch).count() == 0
