@@ -65,6 +65,15 @@ def write_processed(sums: DataFrame, processed_root: str, run_ts: dt.datetime) -
     stores.complete_run(sums.sparkSession, processed_root, stores.run_id_of(run_ts))
 
 
+def gathered_by_run(rows: DataFrame) -> DataFrame:
+    """Rows with each run in one task, for one file per folder.
+
+    The number of tasks is given, as Spark would otherwise join small partitions
+    into one task, which then writes the many small folders one after another.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "run_id")
+
+
 def backfill_processed(lines: DataFrame, run_ids: DataFrame, processed_root: str) -> None:
     """Write what every run of ``run_ids`` would have found in the lake of its time, replacing all that the store held.
 
@@ -85,7 +94,7 @@ def backfill_processed(lines: DataFrame, run_ids: DataFrame, processed_root: str
     added = sums.join(numbers, "event_ts").where(F.col("run") <= count)
     by_zone, by_road = (A.sums_up_to(added, keys, count) for keys in (("zone",), ("road_id", "road_type")))
     for name, df in processed_tables(by_zone, by_road, "run").items():
-        stamped = df.join(runs, "run").drop("run").repartition("run_id")
+        stamped = gathered_by_run(df.join(runs, "run").drop("run"))
         writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("run_date", "run_id").parquet(f"{processed_root}/{name}")
     newest = runs.agg(F.max("run_id")).first()[0]
@@ -214,8 +223,7 @@ def backfill_analytics(
         "mobility_summary": K.mobility_summary_by_run(traffic, congestion),
     }
     for name, df in tables.items():
-        # One task per run's folder, not a small file from every task.
-        stamped = df.withColumn("processed_date", stores.instant(run_ts)).repartition("run_id")
+        stamped = gathered_by_run(df.withColumn("processed_date", stores.instant(run_ts)))
         writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*stamps, *ANALYTICS_LAYOUT[name]).parquet(f"{analytics_root}/{name}")
     newest = S.latest_complete_run(zone_traffic, zone_congestion, road_speed).first()

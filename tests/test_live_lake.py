@@ -225,6 +225,12 @@ def test_the_latest_complete_run_is_read_from_its_own_folder(spark, scratch):
     assert "run_id" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
 
 
+def test_small_runs_are_written_by_several_tasks(spark):
+    runs = spark.range(400).selectExpr("id % 40 AS run_id").repartition(4)
+    placed = jobs.gathered_by_run(runs).selectExpr("run_id", "spark_partition_id() AS task").distinct().collect()
+    assert len(placed) == 40 and len({r.task for r in placed}) > 1
+
+
 def test_an_empty_served_table_fails_the_run():
     with pytest.raises(RuntimeError):
         jobs.require_rows(0, "mobility_summary")
