@@ -158,6 +158,12 @@ def test_a_batch_shows_once_it_is_committed(spark, scratch, monkeypatch):
     assert [tuple(r)[1:] for r in lake.read_part(spark, root, ingest.ARRIVALS, ingest.ARRIVAL_SCHEMA).collect()] == [("A_B", 4, 0)]
 
 
+def test_ingest_keeps_each_payload_once(spark):
+    topic = spark.createDataFrame([message(1, 0, 0), (0, 2, START, b"junk"), (0, 3, START, None)], MESSAGE)
+    rows = {r.kafka_offset: (r.text, r.value) for r in ingest.judged_payloads(topic).collect()}
+    assert rows == {1: (message(1, 0, 0)[3].decode(), None), 2: (None, b"junk"), 3: (None, None)}
+
+
 def test_running_sums_read_only_new_batches(spark, scratch):
     root, sums = f"{scratch}/lake", f"{scratch}/sums"
     reading = lambda count, zone: ("2026-03-02", zone, json.dumps({"road_id": "R", "vehicle_count": count, "occupancy_rate": 50}))
