@@ -4,8 +4,8 @@ Two documents link when their sets of five-word shingles have a Jaccard
 similarity of at least 3/4. Such sets share a shingle among the first quarter
 of each, in any order common to all; the order here puts frequent shingles
 last, so unrelated documents with a common passage seldom meet. Sets that share
-such a shingle form a block, and a signature tree over each block finds the
-pairs that may overlap enough. The families that these pairs connect are then
+such a shingle form a block; blocks of the same sets are one. A signature tree
+over each block finds the pairs that may overlap enough. The families that these pairs connect are then
 searched again, by trees over their full sets, for the true links.
 
 Equal sets are one leaf, and pairs already known to be connected are skipped,
@@ -127,14 +127,16 @@ def rare_postings(documents: DataFrame, counts: np.ndarray, slices: int) -> Data
 
 
 def shared_blocks(postings: DataFrame, slices: int) -> DataFrame:
-    """``(block, set_id, size)`` of sets that share a rare shingle with another set of fitting size."""
+    """``(block, set_id, size)`` of sets that share a rare shingle with another set of fitting size.
+
+    Near copies share many shingles. A block is named by its sets, so that those
+    which the same sets form for other shingles fall together.
+    """
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, number = [np.empty(0, POSTING)], 0
+        parts = [np.empty(0, POSTING)]
         for batch in batches:
-            for part, rows in zip(batch["slice"].to_pylist(), batch["postings"].to_pylist(), strict=True):
-                number = part
-                parts.append(np.frombuffer(rows, POSTING))
+            parts += [np.frombuffer(rows, POSTING) for rows in batch["postings"].to_pylist()]
         rows = np.concatenate(parts)
         del parts
         size, early = (rows["size"] & ~EARLY).astype(np.int64), rows["size"] >= EARLY
@@ -149,13 +151,18 @@ def shared_blocks(postings: DataFrame, slices: int) -> DataFrame:
         after = np.minimum(here + 1, len(rows) - 1)
         keep = ((before >= 0) & near(before, here)) | (early & (after > here) & near(here, after))
         rows, size = rows[keep], size[keep]
-        block = (number << 32) | rows["shingle"].astype(np.int64)
-        yield pa.record_batch(
-            [block, rows["set"].copy(), size], names=["block", "set_id", "size"]
-        )
+        starts = first_rows(rows["shingle"])
+        if not len(starts):
+            return
+        lengths = np.diff(np.append(starts, len(rows)))
+        names = mix(np.add.reduceat(mix(rows["set"].astype(U)), starts) + lengths.astype(U))
+        new = np.zeros(len(starts), bool)
+        new[np.unique(names, return_index=True)[1]] = True
+        new, block = np.repeat(new, lengths), np.repeat(names.astype(np.int64), lengths)
+        yield pa.record_batch([block[new], rows["set"][new], size[new]], names=["block", "set_id", "size"])
 
     spread = postings.repartitionById(slices, F.col("slice"))
-    return spread.mapInArrow(tidy(share), "block long, set_id long, size long")
+    return spread.mapInArrow(tidy(share), "block long, set_id long, size long").distinct()
 
 
 def search_blocks(members: DataFrame) -> DataFrame:

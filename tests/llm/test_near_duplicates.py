@@ -1,7 +1,7 @@
 import random
 
 from roadlake.llm.components import connected_components
-from roadlake.llm.near_duplicates import near_duplicates
+from roadlake.llm.near_duplicates import near_duplicates, rare_postings, shared_blocks, slot_counts, summarise
 
 
 def brute_force(rows):
@@ -53,3 +53,11 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(i, 100) for i in range(101, 130)] + [(7, 7)]
     found = connected_components(spark, spark.createDataFrame(edges, "a long, b long")).collect()
     assert sorted(map(tuple, found)) == [(i, 1) for i in range(1, 61)] + [(i, 100) for i in range(100, 130)]
+
+
+def test_near_copies_form_one_block(spark):
+    words = [f"w{i}" for i in range(400)]  # two texts made up for the test, one word apart
+    texts = [" ".join(words), " ".join([*words[:-1], "other"])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    postings = rare_postings(documents, slot_counts(summarise(documents)), 5)
+    assert shared_blocks(postings, 5).count() == 2
