@@ -240,3 +240,18 @@ def test_small_runs_are_written_by_several_tasks(spark):
 def test_an_empty_served_table_fails_the_run():
     with pytest.raises(RuntimeError):
         jobs.require_rows(0, "mobility_summary")
+
+
+def test_compaction_keeps_the_lines_that_it_measured_for_the_rewrite(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([("2026-03-02", "A", f"line {i}") for i in range(40)], "date string, zone string, line string")
+    lake.append(spark, scratch, "landed", 0, lines, lines_per_file=2)
+    kept, rewrite = [], M._rewrite_touched
+
+    def watched(spark, root, version, lines, target_bytes):
+        kept.append(lines.storageLevel.useDisk)
+        rewrite(spark, root, version, lines, target_bytes)
+
+    monkeypatch.setattr(M, "_rewrite_touched", watched)
+    M.compact(spark, scratch)
+    assert kept == [True]
+    assert sorted(r.line for r in M.read_lake(spark, scratch).collect()) == sorted(r.line for r in lines.collect())
