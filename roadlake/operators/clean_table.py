@@ -66,18 +66,19 @@ def apply_batch(spark: SparkSession, root: str, batch: int, lines: DataFrame) ->
         if last:
             votes = votes.union(spark.read.parquet(f"{root}/votes/v={last}")).groupBy("zone").agg(F.sum("count").alias("count"))
         votes.write.mode("overwrite").parquet(f"{root}/votes/v={batch}")
-        first = R.first_readings(kept, "line").withColumn("day", F.to_date("event_ts")).persist()
-        days = first.select("day").distinct().withColumn("version", F.lit(batch))
+        days = kept.select(F.to_date("event_ts").alias("day")).distinct().withColumn("version", F.lit(batch))
         known = spark.read.parquet(f"{root}/days/v={last}") if last else spark.createDataFrame([], "day date, version int")
         known.join(days, "day", "left_anti").unionByName(days).coalesce(1).write.mode("overwrite").parquet(f"{root}/days/v={batch}")
         days = spark.read.parquet(f"{root}/days/v={batch}").where(F.col("version") == batch).select("day")
         before = _rows(spark, root, last) if last else spark.createDataFrame([], ROWS)
-        both = before.join(days, "day", "left_semi").select(first.columns).unionByName(first)
-        merged = R.first_readings(both).withColumn("day", F.to_date("event_ts"))
+        # Lines decide between readings of one file only, and those arrive together.
+        earlier = before.join(days, "day", "left_semi").withColumn("line", F.lit(None).cast("string"))
+        both = kept.drop("event_time", "reason")
+        both = both.unionByName(earlier.select(both.columns))
+        merged = R.first_readings(both, "line").withColumn("day", F.to_date("event_ts"))
         merged.hint("rebalance", "day", "zone").write.mode("overwrite").partitionBy("day", "zone").parquet(
             f"{root}/rows/version={batch}"
         )
-        first.unpersist()
     finally:
         judged.unpersist()
     names = _spellings(spark, root, batch)
