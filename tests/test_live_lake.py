@@ -242,6 +242,22 @@ def test_an_empty_served_table_fails_the_run():
         jobs.require_rows(0, "mobility_summary")
 
 
+def test_messages_of_large_files_are_spread_before_they_are_decoded(spark, scratch, monkeypatch):
+    rows = [message(i, 0, 0, occupancy=i % 100) for i in range(20_000)]
+    spark.createDataFrame(rows, MESSAGE).repartition(4).write.parquet(f"{scratch}/topic")
+    tasks, append = [], lake.append
+
+    def watched(spark, root, writer, number, lines, parts):
+        tasks.append(lines.rdd.getNumPartitions())
+        return append(spark, root, writer, number, lines, parts)
+
+    monkeypatch.setattr(lake, "append", watched)
+    paths = ingest.IngestPaths(f"{scratch}/raw", f"{scratch}/checkpoints")
+    ingest.run_until_caught_up(message_stream(spark, f"{scratch}/topic"), paths)
+    assert tasks[0] > 4
+    assert lake.read_lines(spark, paths.lake_root).count() == 20_000
+
+
 def test_compaction_keeps_the_lines_that_it_measured_for_the_rewrite(spark, scratch, monkeypatch):
     lines = spark.createDataFrame([("2026-03-02", "A", f"line {i}") for i in range(40)], "date string, zone string, line string")
     lake.append(spark, scratch, "landed", 0, lines, lines_per_file=2)
