@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.llm.shards import commit, hashed_sample, key_bounds, open_folder, shard_column
-from roadlake.llm.words import Memo, single_spaced
+from roadlake.llm.words import Memo, encode_texts, without_marks
 
 MAGIC = b"TOKENIDS"
 END_ID = 0
@@ -35,32 +35,58 @@ FRAMES = "doc_id long, shard int, n_tokens long, frame binary"
 STAGED = "temporary string, file string, shard long, documents long, ids long"
 
 
+def _byte_characters() -> dict[int, str]:
+    """The character by which a byte-level vocabulary writes each byte."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (x for x in range(256) if x not in printable)
+    return {x: chr(x) for x in printable} | {x: chr(256 + i) for i, x in enumerate(others)}
+
+
 @lru_cache(maxsize=4)
 def _encoder(tokenizer_file: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    model, characters = tokenizer.model, _byte_characters()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def ids(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def unit(text: str) -> bytes:
-        # A full stop or comma after a letter is always a token of its own.
-        if len(text) > 2 and text[-1] in ".," and text[-2].isalpha():
-            return memo[text[:-1]] + memo[text[-1]]
+        if any(map(text.__contains__, added)):
+            return ids(text)
+        # Letters behind at most one space are never cut before merging, so the merges alone decide.
+        if text.removeprefix(" ").isalpha():
+            merged = model.tokenize(text.encode().decode("latin-1").translate(characters))
+            return b"".join([token.id.to_bytes(4, "little") for token in merged])
         return ids(text)
 
     memo = Memo(unit)
-    return ids, memo
+
+    def unit_ids(units: list[str]) -> list[bytes]:
+        found = []
+        for text in units:
+            # Marks after a letter are always tokens of their own.
+            core, marks = without_marks(text)
+            apart = marks and core[-1:].isalpha() and not any(map(text.__contains__, added))
+            found.append(memo[core] + memo[marks] if apart else memo[text])
+        return found
+
+    return ids, unit_ids, memo
+
+
+def encode_all(texts: pa.Array, tokenizer_file: str) -> list[bytes]:
+    """Ids of whole texts as little-endian 32-bit integers, with the end id appended to each."""
+    whole, unit_ids, _ = _encoder(tokenizer_file)
+    end = struct.pack("<I", END_ID)
+    return [ids + end for ids in encode_texts(texts, unit_ids, whole)]
 
 
 def encode(text: str | None, tokenizer_file: str) -> bytes:
-    """Ids of a whole text as little-endian 32-bit integers, with the end id appended."""
-    whole, memo = _encoder(tokenizer_file)
-    units = single_spaced(text) if text else []
-    ids = whole(text) if units is None else b"".join(map(memo.__getitem__, units))
-    return ids + struct.pack("<I", END_ID)
+    """Ids of one whole text, as ``encode_all`` gives them."""
+    return encode_all(pa.array([text], pa.string()), tokenizer_file)[0]
 
 
 def train_dictionary(documents: DataFrame, tokenizer_file: str) -> bytes:
@@ -73,7 +99,7 @@ def train_dictionary(documents: DataFrame, tokenizer_file: str) -> bytes:
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [encode(text, tokenizer_file)[:DICTIONARY_BYTES] for text in batch["text"].to_pylist()]
+            ids = [own[:DICTIONARY_BYTES] for own in encode_all(batch["text"], tokenizer_file)]
             yield pa.record_batch([pa.array(ids, pa.binary())], names=["ids"])
 
     arrays = chosen.select("text").mapInArrow(samples, "ids binary").toArrow()["ids"].to_pylist()
@@ -109,7 +135,7 @@ def write_token_files(spark: SparkSession, documents: DataFrame, folder: str, to
         pack = zstandard.ZstdCompressor(level=1, dict_data=_dictionary(trained), write_content_size=True)
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
-                ids = [encode(text, tokenizer_file) for text in part["text"].to_pylist()]
+                ids = encode_all(part["text"], tokenizer_file)
                 sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.record_batch(
                     [part["doc_id"], part["shard"], sizes, pa.array(map(pack.compress, ids), pa.binary())],

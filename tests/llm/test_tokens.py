@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from roadlake.llm.pieces import PieceModel, encode_pieces
 from roadlake.llm.token_counts import count_tokens
-from roadlake.llm.token_files import TokenFile, encode, read_token_files, write_token_files
+from roadlake.llm.token_files import TokenFile, _encoder, encode, read_token_files, write_token_files
 
 TEXTS = [
     None, "", " ", "\n", "plain words, and more.", "a  b", "  a b ", "a\n\n b", "x▁y", "a \nb", "tab\tb  \t c",
@@ -55,6 +55,17 @@ def test_any_white_space_gives_the_ids_of_the_libraries(tokenizers):
         assert own == [*library.encode(text, add_special_tokens=False).ids, 0], repr(text)
 
 
+TEXT_WITH_MARKS = "A zorblatti zorblatti! zorblatti; zorblatti.) zorblatti<|endoftext|> l'zorblatti's x² y²."
+
+
+def test_byte_level_words_are_merged_once_whatever_marks_follow(tokenizers):
+    file = os.path.join(tokenizers, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    own = np.frombuffer(encode(TEXT_WITH_MARKS, file), "<u4").tolist()
+    assert own == [*library.encode(TEXT_WITH_MARKS, add_special_tokens=False).ids, 0]
+    assert [word for word in _encoder(file)[-1] if word.startswith(" zorblatti") and "<" not in word] == [" zorblatti"]
+
+
 def test_token_files_round_trip(spark, documents, tokenizers, scratch):
     file = os.path.join(tokenizers, "byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
