@@ -18,11 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from roadlake.llm.grouped import tidy
-from roadlake.llm.words import Memo, single_spaced
+from roadlake.llm.words import Memo, encode_texts, single_spaced, without_marks
 
 MARK = "▁"  # stands for a space in the model's pieces
 _UNITS = re.compile(r" *[^ ]+| +$")
@@ -62,7 +63,15 @@ class PieceModel:
                 pieces[piece.replace(MARK, " ")] = i
         self.lead = len(self.processor.encode("\n"))
         self.pieces = {piece: i for piece, i in pieces.items() if self.encode_unit(piece) == [i]}
-        self.longest = max(map(len, self.pieces))
+        self.coded = {piece: i.to_bytes(4, "little") for piece, i in self.pieces.items()}
+        # Lengths of the pieces that end in the same three characters, longest first.
+        sizes: dict[str, set[int]] = {}
+        for piece in self.pieces:
+            if len(piece) > 2:
+                sizes.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        self.sizes = {end: tuple(sorted(own, reverse=True)) for end, own in sizes.items()}
+        # Neighbours inside a piece; a text can be cut between any others, as nothing merges across.
+        self.joined = {piece[i : i + 2] for piece in pieces for i in range(len(piece) - 1)}
         self.together = Memo(self._stay_apart, REMEMBERED)
         self.words: dict[str, bytes] = {}
 
@@ -76,7 +85,7 @@ class PieceModel:
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Ids (little-endian 32-bit) of each distinct word, in sorted order."""
-        pieces, together, longest = self.pieces, self.together, self.longest
+        coded, together, sizes = self.coded, self.together, self.sizes
         last: list[str | None] = [None]  # last piece of each prefix; None if it falls back to bytes
         ids: list[bytes] = [b""]
         before = ""
@@ -88,13 +97,13 @@ class PieceModel:
                 shared += 1
             del last[shared + 1 :], ids[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if piece in pieces:
+                for size in sizes.get(word[max(0, end - 3) : end], (2, 1)):
+                    start = end - size
+                    if start >= 0 and (piece := word[start:end]) in coded:
                         previous = last[start]
                         if previous is None or together[previous, piece]:
                             last.append(piece)
-                            ids.append(ids[start] + pieces[piece].to_bytes(4, "little"))
+                            ids.append(ids[start] + coded[piece])
                             break
                 else:
                     last.append(None)
@@ -103,13 +112,18 @@ class PieceModel:
             before = word
             yield word, ids[-1]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each whole text as little-endian 32-bit integers; null and empty texts have none."""
-        cut = [marked_units(text) if text else [] for text in texts]
+    def _unit_ids(self, units: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        self.words.update(self.encode_words({unit for units in cut for unit in units} - self.words.keys()))
-        return [b"".join(map(self.words.__getitem__, units)) for units in cut]
+        parts = [without_marks(unit) for unit in units]
+        parts = [(a, b) if a and b and a[-1] + b[0] not in self.joined else (a + b, "") for a, b in parts]
+        self.words.update(self.encode_words({part for both in parts for part in both} - self.words.keys()))
+        return [self.words[a] + self.words[b] for a, b in parts]
+
+    def encode(self, texts: list[str | None] | pa.Array) -> list[bytes]:
+        """Ids of each whole text as little-endian 32-bit integers; null and empty texts have none."""
+        texts = pc.replace_substring(pa.array(texts, pa.string()), MARK, " ")
+        return encode_texts(texts, self._unit_ids, lambda text: b"".join(self._unit_ids(marked_units(text) if text else [])), " ")
 
     def decode(self, ids: bytes) -> str:
         """The text of a chain of ids, without the leading space that encoding adds."""
@@ -139,7 +153,7 @@ def encode_pieces(documents: DataFrame, model_file: str, decode: bool = True) ->
         model = piece_model(model_file)
         for batch in batches:
             for part in (batch.slice(i, BATCH) for i in range(0, len(batch), BATCH)):
-                encoded = model.encode(part["text"].to_pylist())
+                encoded = model.encode(part["text"])
                 ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
                 flat = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
                 added = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)]

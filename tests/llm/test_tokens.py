@@ -66,6 +66,12 @@ def test_byte_level_words_are_merged_once_whatever_marks_follow(tokenizers):
     assert [word for word in _encoder(file)[-1] if word.startswith(" zorblatti") and "<" not in word] == [" zorblatti"]
 
 
+def test_pieces_of_a_word_are_found_once_whatever_marks_follow(tokenizers):
+    model = PieceModel(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    assert np.frombuffer(model.encode([TEXT_WITH_MARKS])[0], "<u4").tolist() == model.processor.encode(TEXT_WITH_MARKS)
+    assert [word for word in model.words if word.startswith(" zorblatti") and "<" not in word] == [" zorblatti"]
+
+
 def test_token_files_round_trip(spark, documents, tokenizers, scratch):
     file = os.path.join(tokenizers, "byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
