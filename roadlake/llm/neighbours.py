@@ -3,8 +3,8 @@
 Every vector starts with the nearest of a few hundred others around a common
 pivot. Then, again and again, all vectors that hold the same neighbour are
 compared with each other, since a neighbour's neighbour is likely a neighbour.
-A query walks the graph from a few entry points, always opening the nearest
-vectors not opened yet, until the best ones are all open.
+A query walks the graph from a few entry points. Each step opens all of the
+nearest vectors found that are not open yet, until the best ones are all open.
 
 Building and walking use vectors of one byte per component; results are
 measured on the original vectors in double precision.
@@ -28,12 +28,13 @@ from roadlake.workspace import new_folder
 DEGREE = 32
 PIVOTS = 256
 CELL = 512  # vectors compared with each other at the start
-STARTS = 3
+STARTS = 8  # groupings by other pivots at the start; they cost far less than a round of meetings
+START_BEST = 12  # neighbours a vector takes from each of them
 MEETING = 64  # holders of one neighbour compared at once; more are dealt into several meetings
+CROWD = 50_000  # holders of one neighbour that one task deals with
 SETTLED = 0.02  # share of new neighbours below which the graph is done
 ENTRIES = 32
 BEAM = 160  # nearest vectors kept during a walk
-OPENED = 24  # vectors opened per step
 GRAPH = "id long, code binary, neighbours array<long>, distances array<float>, fresh int"
 
 
@@ -64,11 +65,13 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.nan_to_num(found, nan=np.inf, posinf=np.inf)
 
 
-def _meet(table: pa.Table, best: int) -> pa.RecordBatch:
-    """Compare all vectors of each meeting; report each one's nearest others that improve on what it has."""
-    meeting, ids, worst = (table[c].to_numpy() for c in ("meeting", "id", "worst"))
+def _meet(table: pa.Table, size: int, best: int) -> pa.RecordBatch:
+    """Compare the vectors of each group, ``size`` at a time; report each one's nearest others that improve on what it has."""
+    group, ids, worst = (table[c].to_numpy() for c in ("group", "id", "worst"))
     codes = _codes(table["code"])
-    first = first_rows(meeting)
+    first = first_rows(group)
+    members = np.repeat(np.diff(np.append(first, len(ids))), np.diff(np.append(first, len(ids))))
+    first = first_rows(group, places(first, len(ids)) * -(-members // size) // members)
     sizes = np.diff(np.append(first, len(ids)))
     found = []
     for size in np.unique(sizes[sizes > 1]):
@@ -88,14 +91,24 @@ def _meet(table: pa.Table, best: int) -> pa.RecordBatch:
     return pa.record_batch([c.astype(t) for c, t in zip(columns, types, strict=True)], names=["id", "other", "distance"])
 
 
-def _compare(members: DataFrame, best: int) -> DataFrame:
-    """Pairs (id, other, distance) found in the meetings of ``members`` (meeting, id, code, worst)."""
+def _compare(members: DataFrame, size: int, best: int, step: int) -> DataFrame:
+    """Pairs (id, other, distance) found among ``members`` (key, id, code, worst) of the same key.
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "meeting", 50_000):
-            yield _meet(table, best)
+    About ``size`` members meet at once, dealt anew in each step. The few keys
+    with more than ``CROWD`` members are spread over several tasks.
+    """
 
-    dealt = members.repartition("meeting").sortWithinPartitions("meeting")
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "group", 50_000):
+            yield _meet(table, size, best)
+
+    crowded = members.groupBy("key").agg(F.ceil(F.count("*") / CROWD).alias("parts")).where("parts > 1")
+    deal = F.xxhash64("id", F.lit(step))
+    part = F.pmod(F.xxhash64("id", "key", F.lit(step)), F.coalesce("parts", F.lit(1)))
+    dealt = members.join(F.broadcast(crowded), "key", "left").select(
+        F.xxhash64("key", part).alias("group"), deal.alias("deal"), "id", "code", "worst"
+    )
+    dealt = dealt.repartition("group").sortWithinPartitions("group", "deal")
     return dealt.mapInArrow(meet, "id long, other long, distance float")
 
 
@@ -170,26 +183,18 @@ def build_graph(spark: SparkSession, vectors: DataFrame, degree: int = DEGREE) -
                         around = decode(np.frombuffer(b"".join(pivots), np.uint8).reshape(len(pivots), -1))
                         cell[rows] = _distances(points, around).argmin(axis=1)
                     cell[rows] += (width * STARTS + start) * PIVOTS
-                yield pa.record_batch([batch["id"], batch["code"], pa.array(cell)], names=["id", "code", "cell"])
+                yield pa.record_batch([batch["id"], batch["code"], pa.array(cell)], names=["id", "code", "key"])
 
-    cells = graph.select("id", "code").mapInArrow(assign, "id long, code binary, cell long")
-    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL).alias("parts"))
-    members = cells.join(parts, "cell").select(
-        F.xxhash64("cell", F.pmod(F.xxhash64("id", "cell"), "parts")).alias("meeting"), "id", "code",
-        F.lit(float("inf")).cast("float").alias("worst"),
-    )
-    graph, step = kept(1, _keep_nearest(graph, _compare(members, degree), degree)), 1
+    cells = graph.select("id", "code").mapInArrow(assign, "id long, code binary, key long")
+    members = cells.withColumn("worst", F.lit(float("inf")).cast("float"))
+    graph, step = kept(1, _keep_nearest(graph, _compare(members, CELL, START_BEST, 0), degree)), 1
     while True:
         worst = F.when(F.size("distances") < degree, float("inf")).otherwise(F.element_at("distances", -1))
-        held = graph.select(
-            F.explode(F.concat(F.array("id"), "neighbours")).alias("held"), "id", "code", worst.cast("float").alias("worst")
-        )
-        parts = held.groupBy("held").agg(F.ceil(F.count("*") / MEETING).alias("parts"))
-        members = held.join(parts, "held").select(
-            F.xxhash64("held", F.pmod(F.xxhash64("id", F.lit(step)), "parts")).alias("meeting"), "id", "code", "worst"
+        members = graph.select(
+            F.explode(F.concat(F.array("id"), "neighbours")).alias("key"), "id", "code", worst.cast("float").alias("worst")
         )
         step += 1
-        graph = kept(step, _keep_nearest(graph, _compare(members, 4), degree))
+        graph = kept(step, _keep_nearest(graph, _compare(members, MEETING, 4, step), degree))
         if (graph.agg(F.sum("fresh")).first()[0] or 0) <= SETTLED * degree * count:
             return graph
 
@@ -243,26 +248,24 @@ def walk(spark: SparkSession, queries: DataFrame, graph: DataFrame) -> DataFrame
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            names = ("ids", "distances", "opened", "new_ids", "new_distances")
-            for old, distance, opened, new, further in zip(*(batch[c].to_pylist() for c in names), strict=True):
-                opened = np.array(opened, bool)
-                opened[np.flatnonzero(~opened)[:OPENED]] = True
+            names = ("ids", "distances", "new_ids", "new_distances")
+            for old, distance, new, further in zip(*(batch[c].to_pylist() for c in names), strict=True):
                 ids = np.concatenate([np.array(old, np.int64), *(np.array(x, np.int64) for x in new or [])])
                 value = np.concatenate([distance, *(further or [])]).astype(np.float32)
-                opened = np.concatenate([opened, np.zeros(len(ids) - len(opened), bool)])
+                opened = np.arange(len(ids)) < len(old)
                 first = np.unique(ids, return_index=True)[1]
                 order = first[np.lexsort((ids[first], value[first]))][:BEAM]
                 rows.append((ids[order], value[order], opened[order]))
             yield _state(batch["query_id"], batch["code"], rows)
 
     while state.where(F.exists("opened", lambda x: ~x)).limit(1).count():
-        closed = F.filter(F.arrays_zip("ids", "opened"), lambda x: ~x["opened"])
-        front = state.select("query_id", F.col("code").alias("query_code"), F.explode(F.slice(closed, 1, OPENED)["ids"]).alias("at"))
+        closed = F.filter(F.arrays_zip("ids", "opened"), lambda x: ~x["opened"])["ids"]
+        front = state.select("query_id", F.col("code").alias("query_code"), F.explode(closed).alias("at"))
         reached = front.join(links, "at").select("query_id", "query_code", "links")
         reached = reached.mapInArrow(measure, "query_id long, ids array<long>, distances array<float>")
         found = reached.groupBy("query_id").agg(
             F.collect_list("ids").alias("new_ids"), F.collect_list("distances").alias("new_distances")
-        )  # at most OPENED lists each
+        )  # at most BEAM lists each
         step += 1
         state.join(found, "query_id", "left").mapInArrow(advance, state_type).write.parquet(f"{folder}/{step}")
         state = spark.read.parquet(f"{folder}/{step}")

@@ -1,8 +1,22 @@
 import numpy as np
 
+from roadlake.llm import neighbours
 from roadlake.llm.neighbours import nearest
 
 
+def test_members_of_a_crowded_key_all_meet_others_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CROWD", 40)
+    codes = neighbours.encode(np.random.default_rng(1).normal(size=(100, 4)))
+    rows = [(key, i, bytearray(codes[i].tobytes()), float("inf")) for key, n in ((1, 100), (2, 9)) for i in range(n)]
+    members = spark.createDataFrame(rows, "key long, id long, code binary, worst float")
+    pairs = neighbours._compare(members, size=8, best=7, step=1)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+    found = [(r.id, r.other) for r in pairs.collect()]
+    assert {i for i, _ in found} == set(range(100))
+    assert all((b, a) in found for a, b in found)
+    assert len(found) <= 109 * 7
+
+
 def test_finds_nearly_what_brute_force_finds(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(20, 16))
